@@ -20,7 +20,7 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
 def dump_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Write typed tables per file and a rejects table; return load counts read back."""
     out = new_work_dir(spark, "dump_ingest")
-    parsed = dump.parse_dump(_lines(spark, folder))
+    parsed = dump.parse_dump(_lines(spark, folder), staging=f"{out}/_statements")
     for table in dump.DUMP_TABLES:
         parsed.rows(table).write.mode("overwrite").partitionBy("file_name").parquet(f"{out}/{table}.parquet")
     parsed.rejects.write.mode("overwrite").parquet(f"{out}/rejects.parquet")

@@ -206,3 +206,13 @@ def script_tx_summary(tx: DataFrame, scripts: DataFrame, by: Sequence[str] = ())
         (n_tx - n_success - n_failed).alias("n_other"),
         F.when(n_tx > 0, n_success / n_tx).alias("success_rate"),
     )
+
+
+def group_representative(df: DataFrame, keys: Sequence[str], column: str, by: str | None = None) -> DataFrame:
+    """One value of ``column`` per group, chosen deterministically.
+
+    With ``by``, the value on the row with the smallest ``by`` (``min_by``);
+    otherwise the smallest value. Both are partial aggregates.
+    """
+    pick = F.min_by(column, by) if by else F.min(column)
+    return df.groupBy(*keys).agg(pick.alias(column))

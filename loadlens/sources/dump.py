@@ -184,22 +184,23 @@ def insert_statements(lines: DataFrame, tables=tuple(DUMP_TABLES)) -> DataFrame:
 
 
 def statement_tuples(statements: DataFrame, file_layouts: DataFrame) -> DataFrame:
-    """One row per tuple of a complete statement, with its raw fields and column names."""
+    """One row per tuple of a complete statement (raw fields and column names), and one
+    row with ``complete`` false and no tuple for each statement that does not parse."""
     small = checked_broadcast(file_layouts, max_rows=1_000_000)
-    st = statements.where(F.col("complete")).join(small, on=["file_name", "table_name"], how="left")
-    st = st.select("file_name", "line_no", "table_name",
+    st = statements.join(small, on=["file_name", "table_name"], how="left")
+    st = st.select("file_name", "line_no", "table_name", "complete",
                    F.coalesce(F.col("own_columns"), F.col("ddl_columns")).alias("columns"),
-                   F.posexplode("tuples").alias("_pos", "tuple_text"))
+                   F.posexplode_outer(F.when(F.col("complete"), F.col("tuples"))).alias("_pos", "tuple_text"))
     inner = F.col("tuple_text").substr(F.lit(2), F.length("tuple_text") - 2)
     fields = F.regexp_extract_all(inner, F.lit(f"({STRING}|{ATOM})"), 1)
-    return st.select("file_name", "line_no", "table_name", "columns",
+    return st.select("file_name", "line_no", "table_name", "complete", "columns",
                      (F.col("_pos") + 1).cast("bigint").alias("tuple_no"), "tuple_text",
                      fields.alias("fields"))
 
 
 def typed_tuples(tuples: DataFrame, table: str) -> DataFrame:
     """Tuples of one table typed to its schema, with ``bad`` set when a value does not convert."""
-    t = tuples.where(F.col("table_name") == table)
+    t = tuples.where((F.col("table_name") == table) & F.col("complete"))
     target = DUMP_TABLES[table]
     cols = []
     bad = (F.col("columns").isNull() | (F.size("fields") != F.size("columns")))
@@ -243,20 +244,27 @@ class ParsedDump:
                           F.coalesce("rows_rejected", F.lit(0)).cast("bigint").alias("rows_rejected"))
 
 
-def parse_dump(lines: DataFrame, tables=tuple(DUMP_TABLES)) -> ParsedDump:
-    """Parse dump lines into typed run tables (each with ``file_name``) and rejects."""
+def parse_dump(lines: DataFrame, tables=tuple(DUMP_TABLES), staging: str | None = None) -> ParsedDump:
+    """Parse dump lines into typed run tables (each with ``file_name``) and rejects.
+
+    With ``staging``, the split statements (the regular-expression work) are
+    written there once and every output reads them back, instead of each
+    output parsing the text again; the written table also cuts the lineage.
+    """
     schemas = table_schemas(lines)
-    statements = insert_statements(lines, tables)
-    tuples = statement_tuples(statements, layouts(schemas))
+    pieces = statement_tuples(insert_statements(lines, tables), layouts(schemas))
+    if staging is not None:
+        pieces.write.mode("overwrite").parquet(staging)
+        pieces = lines.sparkSession.read.parquet(staging)
     typed = {}
     bad_parts = []
     for name in tables:
-        tt = typed_tuples(tuples, name)
+        tt = typed_tuples(pieces, name)
         typed[name] = tt.where(~F.col("bad")).select("file_name", *[c for c, _ in DUMP_TABLES[name]])
         bad_parts.append(tt.where(F.col("bad")).select(
             "file_name", "line_no", "tuple_no", F.lit(name).alias("table_name"),
             F.lit("bad_value").alias("reason"), "tuple_text"))
-    unparsable = statements.where(~F.col("complete")).select(
+    unparsable = pieces.where(~F.col("complete")).select(
         "file_name", "line_no", F.lit(None).cast("bigint").alias("tuple_no"), "table_name",
         F.lit("unparsable").alias("reason"), F.lit(None).cast("string").alias("tuple_text"))
     rejects = unparsable

@@ -21,6 +21,8 @@ reader never sees a half-written merge.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -69,7 +71,7 @@ def ingest_once(spark: SparkSession, lines: DataFrame, store: str) -> DataFrame:
     pending = chosen_files(lines).join(done.select("run_name"), on="run_name", how="left_anti")
     pending = checked_broadcast(pending)
     pending_lines = lines.join(pending.select("file_name"), on="file_name", how="left_semi")
-    parsed = parse_dump(pending_lines)
+    parsed = parse_dump(pending_lines, staging=f"{store}/_staging/{uuid.uuid4().hex}")
     for table in DUMP_TABLES:
         rows = parsed.rows(table).join(pending, on="file_name", how="inner").drop("file_name")
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

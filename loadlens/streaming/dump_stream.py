@@ -58,7 +58,7 @@ def dump_batch_writer(dirs: StreamDirs):
         _dynamic_overwrite(batch.withColumn("batch_id", F.lit(int(batch_id))), raw_path, "file_name", "batch_id")
         lines = spark.read.parquet(raw_path).where(F.col("file_name").isin(touched))
         lines = lines.select("file_name", "line_no", "text").dropDuplicates(["file_name", "line_no"])
-        parsed = dump.parse_dump(lines, tables=("tx",))
+        parsed = dump.parse_dump(lines, tables=("tx",), staging=f"{dirs.table('staging')}/batch={int(batch_id)}")
         # One marker row per touched file, so that each touched file's
         # partition is replaced even when its current parse yields no row.
         markers = spark.createDataFrame([(f,) for f in touched], "file_name string")
