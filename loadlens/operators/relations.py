@@ -2,10 +2,11 @@
 
 Plan shape, chosen for very large ``step`` and ``requests`` tables:
 
-* Copies are removed *after* the join on ``tx_id``: the join already
-  hash-partitions ``step`` by ``tx_id``, which satisfies the clustering that
-  ``dropDuplicates(["tx_id", "step_id"])`` needs, so removing copies costs no
-  extra shuffle.
+* Copies are removed right after one shuffle on ``tx_id``: ``distinct``
+  runs as a hash aggregate inside those partitions, and the join on
+  ``tx_id`` that follows reuses the same partitioning, so removing copies
+  costs no extra shuffle. A frame of distinct steps can feed several
+  branches (statistics and percentiles) that then share one exchange.
 * ``scripts`` is a dimension table. It is broadcast only after a bounded
   row count proves it small (``checked_broadcast``); otherwise Spark plans a
   sort-merge join.
@@ -43,13 +44,26 @@ def _keys(by: Sequence[str], *names: str) -> list[str]:
 
 
 def unique_tx(tx: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row per ``tx_id`` (rows repeating a ``tx_id`` are copies)."""
-    return tx.dropDuplicates(_keys(by, "tx_id"))
+    """One row per ``tx_id``, hash-partitioned on ``tx_id``.
+
+    Rows repeating a ``tx_id`` are exact copies (``dedup_tables`` checks
+    that), so a ``distinct`` after one shuffle on ``tx_id`` removes them: a
+    hash aggregate with no sort, whose partitioning a later join on
+    ``tx_id`` reuses.
+    """
+    return tx.repartition(*by, "tx_id").distinct()
 
 
 def unique_steps(step: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row per ``(tx_id, step_id)`` (rows repeating the key are copies)."""
-    return step.dropDuplicates(_keys(by, "tx_id", "step_id"))
+    """One row per ``(tx_id, step_id)``, hash-partitioned on ``tx_id`` (copies are exact).
+
+    Select every column needed downstream before calling: a ``distinct``
+    frame keeps its columns, so several branches over it share one exchange.
+    The key is never NULL; stating that here keeps the filter a join would
+    infer inside this shared part of the plan.
+    """
+    keyed = step.where(F.col("tx_id").isNotNull() & F.col("step_id").isNotNull())
+    return keyed.repartition(*by, "tx_id").distinct()
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -149,26 +163,30 @@ def successful_tx_keys(tx: DataFrame, by: Sequence[str] = (), columns: Sequence[
     return unique_tx(successful_tx(tx).select(*by, "tx_id", *columns), by)
 
 
-def steps_of_successful_tx(step: DataFrame, tx: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def steps_of_successful_tx(step: DataFrame, tx: DataFrame, by: Sequence[str] = (), unique: bool = False) -> DataFrame:
     """Distinct steps of transactions with ``success = 1``, with the transaction's script id.
 
-    Both sides are hash-partitioned on ``tx_id`` once; the copies of a step
-    land in the same partition, so they are removed after the join without
-    another exchange.
+    Both sides are hash-partitioned on ``tx_id`` once (copies removed within
+    the partitions), so the join adds no exchange. Pass ``unique=True`` for
+    steps that are already free of copies, such as ``unique_steps`` output
+    shared with another branch of the plan.
     """
     ok = successful_tx_keys(tx, by)
     step_cols = [c for c in step.columns if c not in ("script_id",)]
-    joined = step.select(*step_cols).join(ok, on=_keys(by, "tx_id"), how="inner")
-    return unique_steps(joined, by)
+    steps = step.select(*step_cols)
+    if not unique:
+        steps = unique_steps(steps, by)
+    return steps.join(ok, on=_keys(by, "tx_id"), how="inner")
 
 
-def steps_with_script(step: DataFrame, tx: DataFrame, scripts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def steps_with_script(step: DataFrame, tx: DataFrame, scripts: DataFrame, by: Sequence[str] = (),
+                      unique: bool = False) -> DataFrame:
     """Steps of successful transactions of known scripts, with the script's name.
 
     Transactions whose script id is NULL or not in ``scripts`` drop out.
     """
     known = checked_broadcast(scripts.select(*by, "script_id", "script_name"))
-    return steps_of_successful_tx(step, tx, by).join(known, on=_keys(by, "script_id"), how="inner")
+    return steps_of_successful_tx(step, tx, by, unique).join(known, on=_keys(by, "script_id"), how="inner")
 
 
 def requests_with_step(requests: DataFrame, step: DataFrame, tx: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -69,13 +69,14 @@ def step_stats(step: DataFrame, tx: DataFrame, by: Sequence[str] = ()) -> DataFr
     return duration_stats(steps, [*by, "label"])
 
 
-def step_stats_with_script(step: DataFrame, tx: DataFrame, scripts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def step_stats_with_script(step: DataFrame, tx: DataFrame, scripts: DataFrame, by: Sequence[str] = (),
+                           unique: bool = False) -> DataFrame:
     """Per label statistics over successful transactions of known scripts.
 
     Grouped by label only, so scripts sharing a label merge; the script name
     shown is the smallest one (binary order).
     """
-    steps = rel.steps_with_script(step, tx, scripts, by)
+    steps = rel.steps_with_script(step, tx, scripts, by, unique=unique)
     out = duration_stats(steps, [*by, "label"], extra=[F.min("script_name").alias("script_name")],
                          carry=["script_name"])
     return out.select(*by, "label", "script_name", "n", "min_s", "max_s", "avg_s", "std_s", "avg_bytes")

@@ -41,9 +41,11 @@ API_PREFIX = "/app/api"
 EARLY_STEPS = (1, 2, 3, 4, 5)
 
 
-def all_step_percentiles(step: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def all_step_percentiles(step: DataFrame, by: Sequence[str] = (), unique: bool = False) -> DataFrame:
     """Percentiles over every distinct step row of a label, any transaction."""
-    steps = rel.unique_steps(step.select(*by, "tx_id", "step_id", "label", "time_active"), by)
+    steps = step.select(*by, "tx_id", "step_id", "label", "time_active")
+    if not unique:
+        steps = rel.unique_steps(steps, by)
     return step_percentiles(steps, [*by, "label"])
 
 
@@ -53,6 +55,14 @@ def successful_step_percentiles(step: DataFrame, tx: DataFrame, by: Sequence[str
     return step_percentiles(steps, [*by, "label"])
 
 
+STEP_COLUMNS = ["tx_id", "step_id", "step", "label", "time_active", "bytes"]
+
+
+def shared_steps(run: Run) -> DataFrame:
+    """Distinct steps with the columns every step report needs, shuffled once on ``tx_id``."""
+    return rel.unique_steps(run.step.select(*run.by, *STEP_COLUMNS), run.by)
+
+
 def attach_percentiles(stats_df: DataFrame, percentiles: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left join of percentiles by label (NULL matches NULL); a missing one becomes 0."""
     joined = rel.join_null_safe(stats_df, percentiles, keys, how="left")
@@ -64,8 +74,9 @@ def attach_percentiles(stats_df: DataFrame, percentiles: DataFrame, keys: Sequen
 def overall_stats(run: Run) -> DataFrame:
     """The overall report without ``position`` (one row per run key and label)."""
     by = run.by
-    s = stats.step_stats_with_script(run.step, run.tx, run.scripts, by)
-    p = all_step_percentiles(run.step, by)
+    steps = shared_steps(run)
+    s = stats.step_stats_with_script(steps, run.tx, run.scripts, by, unique=True)
+    p = all_step_percentiles(steps, by, unique=True)
     return attach_percentiles(s, p, [*by, "label"]).select(*by, *OVERALL_COLUMNS)
 
 
@@ -79,12 +90,13 @@ def overall_report(run: Run) -> DataFrame:
 def step_summary(run: Run) -> DataFrame:
     """Legacy summary rows with ``first_step``; statistics missing are 0."""
     by = run.by
-    steps = rel.steps_of_successful_tx(run.step, run.tx, by)
+    shared = shared_steps(run)
+    steps = rel.steps_of_successful_tx(shared, run.tx, by, unique=True)
     s = stats.duration_stats(steps, [*by, "label"], extra=[F.min("step").alias("first_step")],
                              carry=["first_step"])
     for c in ("min_s", "max_s", "avg_s", "std_s", "avg_bytes"):
         s = s.withColumn(c, zero_if_missing(c))
-    p = all_step_percentiles(run.step, by)
+    p = all_step_percentiles(shared, by, unique=True)
     return attach_percentiles(s, p, [*by, "label"])
 
 
