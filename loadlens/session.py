@@ -15,11 +15,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for. AQE re-plans joins and partition counts at
-# runtime from real shuffle sizes and splits skewed join partitions.
+# runtime from real shuffle sizes and splits skewed join partitions. Letting
+# a join on (tx_id, step_id) reuse a side already hash-partitioned on tx_id
+# means the request table is the only one shuffled for request-to-step joins.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.sql.session.timeZone": "UTC",
 }
 
