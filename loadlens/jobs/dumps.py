@@ -69,34 +69,33 @@ def ingest_once(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _stored(spark: SparkSession, folder: str):
+    """Load every run of the dumps once into a fresh store; return the runs and the store folder."""
     target = new_work_dir(spark, "run_store")
     store.ingest_once(spark, _lines(spark, folder), target)
-    return store.stored_run(spark, target)
+    return store.stored_run(spark, target), target
 
 
 def dump_overall_report(spark: SparkSession, folder: str) -> DataFrame:
     """Overall report of every run in the dumps, one plan keyed by ``run_name``."""
-    return reports.overall_stats(_stored(spark, folder))
+    run, _ = _stored(spark, folder)
+    return reports.overall_stats(run)
 
 
 def run_results_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge each run's overall report into one results table, then merge the first run again.
+    """Merge every run's overall report into one results table, then merge the first run again.
 
-    The second merge of the first run shows the merge is idempotent: the
-    table afterwards equals the report of every run, without duplicates.
+    All runs go in one keyed merge (one write, however many runs); the second
+    merge of one run shows the merge is idempotent: the table afterwards
+    equals the report of every run, without duplicates.
     """
-    run = _stored(spark, folder)
+    run, target = _stored(spark, folder)
     overall = reports.overall_stats(run)
     table_dir = new_work_dir(spark, "run_results")
-    names = [r[0] for r in run.tx.select("run_name").union(run.step.select("run_name")).distinct()
-             .orderBy("run_name").collect()]
-    result = None
-    for name in names + names[:1]:
-        runs = spark.createDataFrame([(name,)], "run_name string")
-        result = store.merge_run_results(spark, table_dir, overall.where(F.col("run_name") == name), runs)
-    if result is None:
-        return overall.limit(0)
-    return result
+    runs = store.stored_runs(spark, target).select("run_name")
+    store.merge_run_results(spark, table_dir, overall, runs)
+    first = runs.orderBy("run_name").limit(1)
+    again = overall.join(first, on="run_name", how="left_semi")
+    return store.merge_run_results(spark, table_dir, again, first)
 
 
 def run_comparison(spark: SparkSession, folder: str, baseline: str | None = None,
@@ -105,7 +104,7 @@ def run_comparison(spark: SparkSession, folder: str, baseline: str | None = None
 
     Without names, the first two runs in name order are compared.
     """
-    run = _stored(spark, folder)
+    run, _ = _stored(spark, folder)
     if baseline is None or candidate is None:
         names = [r[0] for r in store.chosen_files(_lines(spark, folder)).orderBy("run_name").limit(2).collect()]
         baseline, candidate = (names + names)[:2] if names else ("", "")
