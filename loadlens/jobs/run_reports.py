@@ -191,3 +191,12 @@ def steps_with_requests(spark: SparkSession, folder: str) -> DataFrame:
     run = read_run(spark, folder)
     out = rel.steps_with_requests(run.step, run.requests, run.tx, run.scripts)
     return out.select("label", "path", "url", "tx_id", "step_id", "time_active", "script_id", "script_name")
+
+
+def script_step_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank-rule percentiles per known script and label over successful transactions."""
+    run = read_run(spark, folder, ("scripts", "tx", "step"))
+    steps = rel.steps_with_script(run.step.select("tx_id", "step_id", "label", "time_active"), run.tx, run.scripts)
+    raw = pct.rank_rule_percentiles(steps, ["script_id", "label"], "time_active")
+    return raw.select("script_id", "label", "n",
+                      *[(F.col(f"p{x}") / F.lit(1000.0)).alias(f"p{x}_s") for x in (85, 90, 95)])
