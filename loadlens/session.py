@@ -18,7 +18,11 @@ from pyspark.sql import SparkSession
 # runtime from real shuffle sizes and splits skewed join partitions. Letting
 # a join on (tx_id, step_id) reuse a side already hash-partitioned on tx_id
 # means the request table is the only one shuffled for request-to-step joins.
+# Streams keep every key they have seen (late rows are never dropped), so
+# their state lives in RocksDB, off the JVM heap.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
