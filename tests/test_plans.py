@@ -28,3 +28,16 @@ def test_filters_reach_the_scan(spark, data_root):
     api_plan = plan_text(rel.path_prefix_filter(run.requests.select("path"), "/app/api"))
     assert "GreaterThanOrEqual(path,/APP/API)" in api_plan and "LessThan(path,/app/apj)" in api_plan
     assert "ReadSchema: struct<path:string>" in api_plan
+
+
+def final_plan(df) -> str:
+    df.collect()
+    text = df._jdf.queryExecution().executedPlan().toString()
+    return text.split("== Initial Plan ==")[0]
+
+
+def test_overall_report_reads_and_shuffles_steps_once(spark, data_root):
+    run = read_run(spark, f"{data_root}/sf0.001")
+    text = final_plan(reports.overall_stats(run))
+    assert text.count("step.parquet") == 1
+    assert "ReusedExchange" in text
