@@ -52,7 +52,9 @@ ATOM = r"[^'(),]++"
 FIELD = rf"(?:{STRING}|{ATOM})"
 TUPLE = rf"\({FIELD}(?:,{FIELD})*+\)"
 INSERT_TABLE = r"^INSERT\s+(?:IGNORE\s+)?INTO\s+`((?:[^`]|``)+)`"
-INSERT = r"^INSERT\s+(?:IGNORE\s+)?INTO\s+`((?:[^`]|``)+)`\s*(?:\(([^)]*)\))?\s*VALUES\s*(.*)$"
+# The statement head up to VALUES (table, optional column list); the tuples
+# follow it, so the long remainder of the line is never scanned by this pattern.
+INSERT_HEAD = r"^INSERT\s+(?:IGNORE\s+)?INTO\s+`((?:[^`]|``)+)`\s*(?:\(([^)]*)\))?\s*VALUES\s*"
 
 # Backslash escapes of MySQL string literals and what they stand for; any
 # other escaped character stands for itself.
@@ -166,10 +168,11 @@ def insert_statements(lines: DataFrame, tables=tuple(DUMP_TABLES)) -> DataFrame:
     text = F.col("text")
     ins = clean_lines(lines).where(text.rlike(r"^INSERT\s"))
     table = F.regexp_replace(F.regexp_extract(text, INSERT_TABLE, 1), "``", "`")
-    col_list = F.regexp_extract(text, INSERT, 2)
-    body = F.rtrim(F.regexp_extract(text, INSERT, 3))
+    head = F.regexp_extract(text, INSERT_HEAD, 0)
+    col_list = F.regexp_extract(text, INSERT_HEAD, 2)
+    body = F.rtrim(text.substr(F.length(head) + F.lit(1), F.length(text)))
     ins = ins.select("file_name", "line_no", table.alias("table_name"), col_list.alias("_col_list"),
-                     body.alias("_body"), text.rlike(INSERT).alias("_header_ok"))
+                     body.alias("_body"), (F.length(head) > 0).alias("_header_ok"))
     ins = ins.where(F.col("table_name").isin(*tables))
     own_cols = F.when(
         F.length(F.trim(F.col("_col_list"))) > 0,
