@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loadlens.session import checkpoint_root
 
@@ -17,3 +18,11 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     folder = f"{checkpoint_root(df.sparkSession)}/loadlens-llm/{purpose}-{uuid.uuid4().hex}"
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def broadcast_if_small(written: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
+    """A staged table of narrow rows, marked for broadcast only if it has ``most_rows`` rows or fewer.
+
+    Beyond that Spark shuffles both sides of the join.
+    """
+    return F.broadcast(written) if written.count() <= most_rows else written
