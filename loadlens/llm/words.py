@@ -33,6 +33,8 @@ _BYTES_LOWER = _BYTES.copy()
 _BYTES_LOWER[65:91] = _BYTES[97:123]
 _IN_WORD = np.ones(256, bool)
 _IN_WORD[[0x20, *range(0x09, 0x0E)]] = False
+SPACED = _IN_WORD
+ALPHANUMERIC = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 _POWERS = {b: np.ones(1, np.uint64) for b in (_BASE, _INVERSE)}
 
 
@@ -103,25 +105,33 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return at, np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
 
 
-def split_texts(column: pa.Array, lower: bool = False, chunk_bytes: int = CHUNK_BYTES) -> Iterator[Texts]:
-    """Walk over a string column in chunks of whole texts; ``lower`` ignores the case of A-Z."""
+def split_texts(column: pa.Array, lower: bool = False, letters: np.ndarray = SPACED, chunk_bytes: int = CHUNK_BYTES) -> Iterator[Texts]:
+    """Walk over a string column in chunks of whole texts.
+
+    ``lower`` ignores the case of A-Z; ``letters`` tells which bytes words are made of.
+    """
     at, data = text_buffers(column)
     first = 0
     while first < len(at) - 1:
         last = max(first + 1, int(np.searchsorted(at, at[first] + chunk_bytes, "right")) - 1)
-        yield _split(first, data[at[first] : at[last]], at[first : last + 1] - at[first], lower)
+        yield _split(first, data[at[first] : at[last]], at[first : last + 1] - at[first], lower, letters)
         first = last
 
 
-def _split(first: int, data: np.ndarray, offsets: np.ndarray, lower: bool) -> Texts:
+def runs(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the longest runs of ``letters`` inside each text."""
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = _IN_WORD[data]
+    inside[1:-1] = letters[data]
     begins = inside[1:-1] & ~inside[:-2]
     stops = inside[1:-1] & ~inside[2:]
     edges = offsets[1:-1][(offsets[1:-1] > 0) & (offsets[1:-1] < len(data))]
     begins[edges] = inside[edges + 1]
     stops[edges - 1] = inside[edges]
-    starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
+    return np.flatnonzero(begins), np.flatnonzero(stops) + 1
+
+
+def _split(first: int, data: np.ndarray, offsets: np.ndarray, lower: bool, letters: np.ndarray) -> Texts:
+    starts, ends = runs(data, offsets, letters)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((_BYTES_LOWER if lower else _BYTES)[data] * _powers(_BASE, len(data)), out=sums[1:])
     texts = Texts(first, data, offsets, starts, ends, np.searchsorted(starts, offsets), sums[:0], sums)
