@@ -4,7 +4,7 @@ The test items are the indexed texts and every passage of every document is a
 query. Scores are divided by the score an item gives itself, so one
 threshold suits all items. Retrieval is exact: each item above the threshold is found.
 
-* Terms so common that they can't lift any item over half of the threshold together are
+* Terms so common that they can't lift any item over 70 % of the threshold together are
   set aside. A passage is skipped if its other terms leave every item too far below.
 * The remaining passages run a WAND search: the highest impact of each term,
   and of each block of its postings, tell which items can be skipped unscored.
@@ -30,6 +30,8 @@ from loadlens.llm.words import ALPHANUMERIC, Texts, combine, split_texts
 
 K1, B = 1.2, 0.75
 BLOCK = 16
+# Part of the threshold that an item may reach by its common terms alone.
+SET_ASIDE = 0.7
 ITEMS_PER_INDEX = 100_000
 LEAKS = "leaks array<struct<item_id: long, score: double, question_overlap: double, answer_overlap: double>>"
 
@@ -83,12 +85,12 @@ class ItemIndex:
         self.postings = {t: ([i for i, _ in p], [w / own[i] for i, w in p]) for t, p in found.items()}
         self.best = {t: max(w) for t, (_, w) in self.postings.items()}
         self.blocks = {t: [max(w[k : k + BLOCK]) for k in range(0, len(w), BLOCK)] for t, (_, w) in self.postings.items()}
-        # The most common terms, then the shortest, as long as they lift no item over half of the threshold together.
+        # The most common terms, then the shortest, as long as they lift no item over SET_ASIDE of the threshold together.
         length = {h: n for t in _chunks(pa.array([q + a for _, q, a in items], pa.string())) for h, n in zip(t.hashes.tolist(), (t.ends - t.starts).tolist())}
         self.reached, telling = np.zeros(len(texts)), []
         for term in sorted(found, key=lambda t: (-min(len(found[t]), 3), length.get(t, 0), t)):
             items_, weights_ = self.postings[term]
-            if (self.reached[items_] + weights_ < threshold / 2).all():
+            if (self.reached[items_] + weights_ < SET_ASIDE * threshold).all():
                 self.reached[items_] += weights_
             else:
                 telling.append(term)
