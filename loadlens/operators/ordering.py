@@ -2,9 +2,10 @@
 
 ``Window.orderBy(...)`` with no partition moves every row to one task. Here
 the rows are range-partitioned on the sort keys (equal keys share a
-partition), numbered within each partition, and shifted by the row count of
-all lower partitions. The per-partition counts form a table with one row per
-partition, a bound fixed by the shuffle settings, so it is broadcast safely.
+partition), sorted and numbered within each partition, and written once. What
+was written fixes which row is in which partition, so the row counts of the
+lower partitions, added to the numbers, give gapless positions. There is one count per partition, a
+bound fixed by the shuffle settings, so they are broadcast safely.
 """
 
 from __future__ import annotations
@@ -14,27 +15,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadlens.session import new_work_dir
+
 
 def with_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Add ``name`` = 1-based rank of each row in ``order``; ties get consecutive numbers."""
     order = list(order)
-    ranged = df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id())
-    numbered = ranged.withColumn(
-        "_rn", F.row_number().over(Window.partitionBy("_pid").orderBy(*order))
-    )
-    counts = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
-    # One row per partition: a bounded table, so a single-partition window and
-    # a broadcast are both safe here.
-    offsets = counts.select(
-        "_pid",
-        F.coalesce(
-            F.sum("_cnt").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_offset"),
-    )
-    out = numbered.join(F.broadcast(offsets), on="_pid", how="inner")
-    out = out.withColumn(name, (F.col("_offset") + F.col("_rn")).cast("int"))
-    return out.drop("_pid", "_rn", "_offset")
+    placed = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_at", F.monotonically_increasing_id())
+    folder = new_work_dir(df.sparkSession, "ordered")
+    placed.write.parquet(folder)
+    written = df.sparkSession.read.schema(placed.schema).parquet(folder)
+    # monotonically_increasing_id keeps the partition above bit 33 and the row's place in it below.
+    written = written.withColumn("_part", F.shiftright("_at", 33)).withColumn("_row", F.col("_at").bitwiseAND((1 << 33) - 1))
+    counts = written.groupBy("_part").agg(F.count(F.lit(1)).alias("_count"))
+    lower = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_count").over(lower), F.lit(0)).alias("_offset"))
+    out = written.join(F.broadcast(offsets), "_part", "left")
+    offset = F.coalesce("_offset", F.raise_error(F.lit("a partition has no row count")).cast("long"))
+    return out.withColumn(name, (offset + F.col("_row") + 1).cast("int")).drop("_part", "_row", "_at", "_offset")
 
 
 def asc(c: str) -> Column:

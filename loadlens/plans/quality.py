@@ -55,7 +55,7 @@ def _table_counts(df: DataFrame, table: str, orphans: DataFrame | None) -> DataF
     cols = df.columns
     key = list(KEYS[table])
     null_key = F.lit(False)
-    for k in key:
+    for k in key or [c for c in ("tx_id", "step_id") if c in cols]:
         null_key = null_key | F.col(k).isNull()
     distinct_rows = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     basic = distinct_rows.agg(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from decimal import ROUND_HALF_UP, Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from loadlens.functions import ratio_half_up, run_name
@@ -46,3 +47,20 @@ def test_with_position_is_a_total_order_across_partitions(spark):
 def test_run_name(spark):
     df = spark.createDataFrame([("LT_2026W10_P000A.SQL",), ("x.sql",), ("abc",)], "f string")
     assert [r[0] for r in df.select(run_name("f")).collect()] == ["lt_2026w10_p000a", "x", ""]
+
+
+@pytest.mark.parametrize("partitions", [3, 32])
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_positions_keep_every_row_when_columns_lie_outside_the_sort_keys(spark, partitions, adaptive):
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    try:
+        df = spark.range(200_000).select((F.col("id") * 7919 % 1000).alias("k"), F.col("id").alias("other"), F.repeat(F.lit("x"), 50).alias("pad"))
+        out = with_position(df, [F.col("k").asc()])
+        row = out.agg(F.count("*"), F.countDistinct("position"), F.min("position"), F.max("position"), F.countDistinct("other")).first()
+        assert tuple(row) == (200_000, 200_000, 1, 200_000, 200_000)
+        assert out.groupBy("k").agg((F.max("position") - F.min("position")).alias("d")).where("d <> 199").count() == 0
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
