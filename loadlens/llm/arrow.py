@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,3 +40,29 @@ def add_columns(df: DataFrame, make: Callable[[pa.RecordBatch], dict[str, pa.Arr
 def text_column(df: DataFrame, name: str) -> DataFrame:
     """``df`` with ``name`` as a string column, so that NULL-typed columns are accepted too."""
     return df.withColumn(name, F.col(name).cast("string"))
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Batches of whole groups, and where each group begins and the last one ends.
+
+    A group is a run of rows with one value in the first column, by which the partition is sorted.
+    """
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = batch.column(0).to_numpy()
+        cuts = np.flatnonzero(keys[1:] != keys[:-1]) + 1
+        if held and held[-1].column(0)[0].as_py() != keys[0]:
+            cuts = np.concatenate(([0], cuts))
+        if len(cuts):
+            yield _with_cuts(pa.concat_batches([*held, batch.slice(0, cuts[-1])]))
+            held = []
+        held.append(batch.slice(cuts[-1] if len(cuts) else 0))
+    if held:
+        yield _with_cuts(pa.concat_batches(held))
+
+
+def _with_cuts(batch: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
+    keys = batch.column(0).to_numpy()
+    return batch, np.concatenate(([0], np.flatnonzero(keys[1:] != keys[:-1]) + 1, [len(keys)]))
