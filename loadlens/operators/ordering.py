@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from loadlens.session import new_work_dir
 
 
-def with_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
+def with_position(df: DataFrame, order: Sequence[Column], name: str = "position", kind: str = "int") -> DataFrame:
     """Add ``name`` = 1-based rank of each row in ``order``; ties get consecutive numbers."""
     order = list(order)
     placed = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_at", F.monotonically_increasing_id())
@@ -32,7 +32,7 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     offsets = counts.select("_part", F.coalesce(F.sum("_count").over(lower), F.lit(0)).alias("_offset"))
     out = written.join(F.broadcast(offsets), "_part", "left")
     offset = F.coalesce("_offset", F.raise_error(F.lit("a partition has no row count")).cast("long"))
-    return out.withColumn(name, (offset + F.col("_row") + 1).cast("int")).drop("_part", "_row", "_at", "_offset")
+    return out.withColumn(name, (offset + F.col("_row") + 1).cast(kind)).drop("_part", "_row", "_at", "_offset")
 
 
 def asc(c: str) -> Column:

@@ -63,9 +63,14 @@ def step_labels(step: DataFrame, tx: DataFrame, by: Sequence[str] = ()) -> DataF
     return steps.groupBy(*by, "label").agg(F.min("step").alias("first_step"))
 
 
+def _measures(step: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Only what statistics use, so that removing copies shuffles no other column."""
+    return step.select(*by, "tx_id", "step_id", "label", "time_active", "bytes")
+
+
 def step_stats(step: DataFrame, tx: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per label statistics over successful transactions of any script."""
-    steps = rel.steps_of_successful_tx(step, tx, by)
+    steps = rel.steps_of_successful_tx(_measures(step, by), tx, by)
     return duration_stats(steps, [*by, "label"])
 
 
@@ -76,7 +81,7 @@ def step_stats_with_script(step: DataFrame, tx: DataFrame, scripts: DataFrame, b
     Grouped by label only, so scripts sharing a label merge; the script name
     shown is the smallest one (binary order).
     """
-    steps = rel.steps_with_script(step, tx, scripts, by, unique=unique)
+    steps = rel.steps_with_script(step if unique else _measures(step, by), tx, scripts, by, unique=unique)
     out = duration_stats(steps, [*by, "label"], extra=[F.min("script_name").alias("script_name")],
                          carry=["script_name"])
     return out.select(*by, "label", "script_name", "n", "min_s", "max_s", "avg_s", "std_s", "avg_bytes")
@@ -84,7 +89,7 @@ def step_stats_with_script(step: DataFrame, tx: DataFrame, scripts: DataFrame, b
 
 def script_step_stats(step: DataFrame, tx: DataFrame, scripts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Statistics per script and label, so scripts sharing a label stay apart."""
-    steps = rel.steps_with_script(step, tx, scripts, by)
+    steps = rel.steps_with_script(_measures(step, by), tx, scripts, by)
     out = duration_stats(steps, [*by, "script_id", "label"], extra=[F.min("script_name").alias("script_name")],
                          carry=["script_name"])
     return out.select(*by, "script_id", "label", "script_name", "n", "min_s", "max_s", "avg_s", "std_s",
@@ -99,7 +104,7 @@ def fold_label(c: Column | str) -> Column:
 
 def step_stats_label_folded(step: DataFrame, tx: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Statistics per folded label (case and surrounding white space ignored)."""
-    steps = rel.steps_of_successful_tx(step, tx, by).withColumn("label_folded", fold_label("label"))
+    steps = rel.steps_of_successful_tx(_measures(step, by), tx, by).withColumn("label_folded", fold_label("label"))
     out = duration_stats(steps, [*by, "label_folded"],
                          extra=[F.count_distinct("label").alias("n_variants")], carry=["n_variants"])
     return out.select(*by, "label_folded", "n_variants", "n", "min_s", "max_s", "avg_s", "std_s", "avg_bytes")

@@ -83,6 +83,12 @@ def percentile_update(spark: SparkSession, summary_path: str, percentiles: DataF
     return spark.read.parquet(new_path)
 
 
+# Text cells keep outer white space, quotes and line breaks.
+CSV_TEXT = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "quote": '"', "escape": '"'}
+# A sign for NULL of its own keeps it apart from empty text.
+CSV_REPORT = {**CSV_TEXT, "nullValue": "\\N", "multiLine": True}
+
+
 def export_with_headers(df: DataFrame, headers, out: str) -> None:
     """Write ``df`` as one comma-separated file with display headers.
 
@@ -96,7 +102,7 @@ def export_with_headers(df: DataFrame, headers, out: str) -> None:
         c = cell_text(name) if dtype in ("double", "float", "decimal") else F.col(name).cast("string")
         cols.append(c.alias(header))
     (df.select(*cols).coalesce(1).write.mode("overwrite")
-     .option("header", True).option("nullValue", "").option("emptyValue", "\"\"").csv(out))
+     .options(**CSV_TEXT).option("nullValue", "").option("emptyValue", "\"\"").csv(out))
 
 
 def summary_export(spark: SparkSession, table_path: str, out: str) -> None:
@@ -114,10 +120,10 @@ def report_export(spark: SparkSession, sections: Mapping[str, DataFrame], out: s
     for name, df in sections.items():
         writer = df.write.mode("overwrite").format(fmt)
         if fmt == "csv":
-            writer = writer.option("header", True)
+            writer = writer.options(**CSV_REPORT)
         writer.save(f"{out}/{name}")
         reader = spark.read.format(fmt).schema(df.schema)
         if fmt == "csv":
-            reader = reader.option("header", True)
+            reader = reader.options(**CSV_REPORT)
         counts.append((name, reader.load(f"{out}/{name}").count()))
     return spark.createDataFrame(counts, "section string, n_rows bigint")

@@ -37,7 +37,7 @@ MANIFEST_SCHEMA = "run_name string, file_name string"
 def read_parquet_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """``spark.read.parquet(path)``, or an empty frame of ``schema`` when nothing is there yet."""
     try:
-        df = spark.read.parquet(path)
+        df = spark.read.schema(schema).parquet(path)  # declared types: run name 0012 stays text
         df.schema  # resolve now, so a missing path fails here
         return df
     except AnalysisException:

@@ -55,3 +55,12 @@ def test_report_export_formats_and_empty_sections(spark, scratch):
         assert {r.section: r.n_rows for r in out.collect()} == {"overall": 0, "errors": 3, "breakdown": 0}
     back = spark.read.parquet(f"{scratch}/parquet/overall")
     assert back.columns[:2] == ["position", "label"]
+
+
+def test_csv_report_reads_back_exactly(spark, scratch):
+    rows = [(1, " LOGIN"), (2, "login\t"), (3, 'say "hi", twice'), (4, "two\nlines"), (5, ""), (6, None), (7, "back\\slash")]
+    df = spark.createDataFrame(rows, "n int, label string")
+    counts = sinks.report_export(spark, {"labels": df}, scratch, "csv").first()
+    assert counts.n_rows == len(rows)
+    back = spark.read.schema(df.schema).options(**sinks.CSV_REPORT).csv(f"{scratch}/labels")
+    assert sorted(tuple(r) for r in back.collect()) == rows
