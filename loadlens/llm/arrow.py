@@ -6,11 +6,19 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, _parse_datatype_string
 
 
+BATCH_ROWS = 1_000
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Send texts to Python ``BATCH_ROWS`` rows at a time; Spark's usual 10,000 long texts would fill a worker's memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
+
 def without(df: DataFrame, names: list[str]) -> list[str]:
     """Columns of ``df`` but for ``names``, whatever their case."""
     taken = {n.lower() for n in names}
@@ -24,6 +32,7 @@ def add_columns(df: DataFrame, make: Callable[[pa.RecordBatch], dict[str, pa.Arr
     ``added`` is their schema as DDL text. An input column with the name of an
     added one is replaced; the columns in ``drop`` reach ``make`` but not the result.
     """
+    small_batches(df.sparkSession)
     new: StructType = _parse_datatype_string(added)
     keep = without(df, [*new.names, *drop])
     schema = StructType([*(df.schema[c] for c in keep), *new.fields])
