@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loadlens.model import read_table
 from loadlens.operators import relations as rel
 from loadlens.operators.percentiles import step_percentiles
-from loadlens.plans import reports
+from loadlens.plans import diagnosis, reports
 from loadlens.session import new_work_dir
 from loadlens.sources import dump, store
 
@@ -81,6 +81,14 @@ def dump_overall_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.overall_stats(run)
 
 
+def run_change_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Load an archive of runs once, and find the run since which each step is slower or faster."""
+    target = new_work_dir(spark, "run_archive")
+    store.ingest_once(spark, read_table(spark, folder, "dump_archive").select("file_name", "line_no", "text"), target)
+    run = store.stored_run(spark, target)
+    return diagnosis.change_points(diagnosis.run_means(run.step, run.tx))
+
+
 def run_results_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge every run's overall report into one results table, then merge the first run again.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loadlens.model import read_run, read_table
-from loadlens.plans import quality, rankings, timeline
+from loadlens.plans import diagnosis, quality, rankings, timeline
 from loadlens.session import new_work_dir
 
 
@@ -58,3 +58,18 @@ def run_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
 def dedup_run_tables(spark: SparkSession, folder: str) -> DataFrame:
     run = read_run(spark, folder, ("tx", "step"))
     return quality.dedup_tables(spark, run.tx, run.step, new_work_dir(spark, "dedup_run_tables"))
+
+
+def failure_points(spark: SparkSession, folder: str) -> DataFrame:
+    run = read_run(spark, folder, ("scripts", "tx", "step"))
+    return diagnosis.failure_points(run.step, run.tx, run.scripts)
+
+
+def load_response_curve(spark: SparkSession, folder: str) -> DataFrame:
+    run = read_run(spark, folder, ("tx", "step"))
+    return diagnosis.load_response_curve(run.step, run.tx)
+
+
+def step_request_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    run = read_run(spark, folder, ("tx", "step", "requests"))
+    return diagnosis.step_request_coverage(run.step, run.tx, run.requests)

@@ -62,6 +62,10 @@ def step_stats_label_folded(spark: SparkSession, folder: str) -> DataFrame:
     return stats.step_stats_label_folded(run.step, run.tx)
 
 
+def step_stats_label_folded_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.step_percentiles_label_folded(read_table(spark, folder, "step"))
+
+
 def api_stats(spark: SparkSession, folder: str) -> DataFrame:
     run = read_run(spark, folder, ("tx", "step", "requests"))
     return stats.api_stats(rel.requests_with_step(run.requests, run.step, run.tx))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from loadlens.functions import ratio_half_up, zero_if_missing
 from loadlens.operators import relations as rel
+from loadlens.operators.percentiles import DEFAULT_PCTS, rank_rule_percentiles
 
 
 def _duration_aggs(value: str = "time_active", size: str = "bytes") -> list[Column]:
@@ -110,6 +111,13 @@ def step_stats_label_folded(step: DataFrame, tx: DataFrame, by: Sequence[str] =
     return out.select(*by, "label_folded", "n_variants", "n", "min_s", "max_s", "avg_s", "std_s", "avg_bytes")
 
 
+def step_percentiles_label_folded(step: DataFrame, pcts: Sequence[int] = DEFAULT_PCTS) -> DataFrame:
+    """Rank-rule percentiles per folded label over all steps, with the number ``n`` of its steps."""
+    steps = rel.unique_steps(step.select("tx_id", "step_id", "label", "time_active"))
+    tails = rank_rule_percentiles(steps.withColumn("label_folded", fold_label("label")), ["label_folded"], pcts=pcts)
+    return tails.select("label_folded", "n", *[(F.col(f"p{x}") / F.lit(1000.0)).alias(f"p{x}_s") for x in pcts])
+
+
 def api_stats(requests_with_steps: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Request time statistics in ms per label and path, unrounded.
 

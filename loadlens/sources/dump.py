@@ -1,7 +1,8 @@
 """Reading MySQL-style SQL dumps of load-test runs.
 
 A dump file arrives as lines (``file_name``, ``line_no``, ``text``). Only
-``INSERT INTO `t` [(`c`, ...)] VALUES (...),(...);`` statements into the run
+``INSERT INTO `t` [(`c`, ...)] VALUES (...),(...);`` statements (in any case,
+names with or without back quotes) into the run
 tables (``scripts``, ``tx``, ``step``, ``object``) load rows; one statement
 is one line. Column order comes from the statement's own column list, else
 from the file's ``CREATE TABLE``; extra columns are dropped.
@@ -51,10 +52,10 @@ STRING = r"'(?:[^'\\]++|\\.|'')*+'"
 ATOM = r"[^'(),]++"
 FIELD = rf"(?:{STRING}|{ATOM})"
 TUPLE = rf"\({FIELD}(?:,{FIELD})*+\)"
-INSERT_TABLE = r"^INSERT\s+(?:IGNORE\s+)?INTO\s+`((?:[^`]|``)+)`"
+INSERT_TABLE = r"(?i)^INSERT\s+(?:IGNORE\s+)?INTO\s+(`(?:[^`]|``)+`|[^\s`(]+)"
 # The statement head up to VALUES (table, optional column list); the tuples
 # follow it, so the long remainder of the line is never scanned by this pattern.
-INSERT_HEAD = r"^INSERT\s+(?:IGNORE\s+)?INTO\s+`((?:[^`]|``)+)`\s*(?:\(([^)]*)\))?\s*VALUES\s*"
+INSERT_HEAD = INSERT_TABLE + r"\s*(?:\(([^)]*)\))?\s*VALUES\s*"
 
 # Backslash escapes of MySQL string literals and what they stand for; any
 # other escaped character stands for itself.
@@ -163,11 +164,16 @@ def layouts(schemas: DataFrame) -> DataFrame:
 # --- statements and tuples ----------------------------------------------------------
 
 
+def _plain_name(name: Column) -> Column:
+    """A table or column name without its back quotes, if it has any."""
+    return F.regexp_replace(F.regexp_replace(name, "^`|`$", ""), "``", "`")
+
+
 def insert_statements(lines: DataFrame, tables=tuple(DUMP_TABLES)) -> DataFrame:
     """INSERT lines into the run tables: table, own column list, VALUES text, completeness."""
     text = F.col("text")
-    ins = clean_lines(lines).where(text.rlike(r"^INSERT\s"))
-    table = F.regexp_replace(F.regexp_extract(text, INSERT_TABLE, 1), "``", "`")
+    ins = clean_lines(lines).where(text.rlike(r"(?i)^INSERT\s"))
+    table = _plain_name(F.regexp_extract(text, INSERT_TABLE, 1))
     head = F.regexp_extract(text, INSERT_HEAD, 0)
     col_list = F.regexp_extract(text, INSERT_HEAD, 2)
     body = F.rtrim(text.substr(F.length(head) + F.lit(1), F.length(text)))
@@ -176,8 +182,7 @@ def insert_statements(lines: DataFrame, tables=tuple(DUMP_TABLES)) -> DataFrame:
     ins = ins.where(F.col("table_name").isin(*tables))
     own_cols = F.when(
         F.length(F.trim(F.col("_col_list"))) > 0,
-        F.transform(F.split(F.col("_col_list"), ","),
-                    lambda c: F.regexp_replace(F.regexp_replace(F.trim(c), "^`|`$", ""), "``", "`")),
+        F.transform(F.split(F.col("_col_list"), ","), lambda c: _plain_name(F.trim(c))),
     )
     tuples = F.regexp_extract_all(F.col("_body"), F.lit(f"({TUPLE})"), 1)
     rebuilt = F.concat(F.array_join(tuples, ","), F.lit(";"))

@@ -5,6 +5,7 @@ Run store layout (``<store>``):
 * ``<table>.parquet/run_name=<run>/`` for ``scripts``, ``tx``, ``step`` and
   ``object``, written with dynamic partition overwrite, so writing a run
   replaces exactly that run's partition and leaves other runs alone;
+* ``rejects.parquet/run_name=<run>/``: tuples and statements of the run that did not load;
 * ``_runs.parquet``: the manifest, one row per completely stored run,
   appended only after all four tables of the run are written.
 
@@ -72,8 +73,9 @@ def ingest_once(spark: SparkSession, lines: DataFrame, store: str) -> DataFrame:
     pending = checked_broadcast(pending)
     pending_lines = lines.join(pending.select("file_name"), on="file_name", how="left_semi")
     parsed = parse_dump(pending_lines, staging=f"{store}/_staging/{uuid.uuid4().hex}")
-    for table in DUMP_TABLES:
-        rows = parsed.rows(table).join(pending, on="file_name", how="inner").drop("file_name")
+    outputs = {t: parsed.rows(t) for t in DUMP_TABLES} | {"rejects": parsed.rejects}
+    for table, found in outputs.items():
+        rows = found.join(pending, on="file_name", how="inner").drop("file_name")
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("run_name").parquet(f"{store}/{table}.parquet"))
     pending.select("run_name", "file_name").write.mode("append").parquet(f"{store}/_runs.parquet")

@@ -108,3 +108,11 @@ def test_table_schemas_and_run_names(spark):
                    ("tx", 6, "start_ts", "datetime(6)")]
     names = {r.file_name: (r.run_name, r.n_lines, r.n_files_in_run) for r in run_files(lines_of(spark, files)).collect()}
     assert names == {"LT_1.SQL": ("lt_1", 9, 2), "lt_1.sql": ("lt_1", 10, 2), "lt_2.sql": ("lt_2", 1, 1)}
+
+
+def test_insert_in_any_case_and_without_back_quotes(spark):
+    files = {"000012.sql": [*CREATE_TX, "insert into tx (tx_id, script_id, success) values (1,7,1),(2,7,0);",
+                            "Insert Into `tx` Values (3,'a',7,1,NULL,'2026-03-02 10:00:00');", "insert into tx values (4,'a"]}
+    parsed = dump.parse_dump(lines_of(spark, files))
+    assert {(r.tx_id, r.script_id, r.success) for r in parsed.rows("tx").collect()} == {(1, 7, 1), (2, 7, 0), (3, 7, 1)}
+    assert [r.reason for r in parsed.rejects.collect()] == ["unparsable"]
