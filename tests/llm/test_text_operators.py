@@ -191,6 +191,21 @@ def test_scores_of_single_words_and_better_than_chance(spark, docs, rows):
             assert found[i].bits_per_byte < 5
 
 
+def test_words_counted_per_language_predict_better(spark):
+    from pyspark.sql import functions as F
+
+    r = random.Random(8)
+    words_of = {"a": ["ka", "lo", "mi", "ter"], "b": ["son", "ba", "ru", "vel"], None: ["xi", "yo"]}
+    rows = [(i, " ".join(r.choices(words_of[lang], k=60)), lang) for i, lang in enumerate(["a", "b", "a", "b", None] * 12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    held_out = F.col("doc_id") % 7 == 2
+
+    def total(**kind):
+        return context_mixing.score_texts(docs, held_out, **kind).where("held_out").agg(F.sum("score")).first()[0]
+
+    assert total(kind="lang") > total() + 50
+
+
 def test_passages_shared_with_edits(spark, empty):
     r = random.Random(6)
 
