@@ -6,10 +6,10 @@ Every other run of 20 or more key characters (A-Z, a-z, 0-9, ``+/_=-``) takes a
 encoding it seems to have (hexadecimal, base32 or base64): a chi-squared test of
 an even use of the alphabet, a runs test, and a test of serial correlation. Fisher's method joins their p-values.
 
-The length matters: short strings of language can look random. So for every
-run, as many characters of plain text from right before it take the same tests as a decoy. In each
-band of lengths, the threshold is the lowest one at which decoys make up no more than
-``false_share`` of the runs that pass. Counts for this come from all documents.
+The length matters: short strings of language can look random. So for each band of lengths, all plain
+text of the table, without these runs, is cut into strings of the band's least length, which take the same tests.
+A run is random if no more than ``false_share`` of these strings look as random as it does. How many
+runs there are has no influence on this.
 
 NULL and empty texts have no secrets. Positions are code points, ends exclusive.
 """
@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadlens.llm.arrow import add_columns, text_column
-from loadlens.llm.words import CHUNK_BYTES, SPACED, runs, text_buffers
+from loadlens.llm.words import CHUNK_BYTES, runs, text_buffers
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
@@ -35,7 +35,8 @@ HEX = re.compile(r"[0-9a-f]+")
 KINDS = ("assign", "access", "hex", "random")
 SHORTEST = 20
 BANDS = (20, 32, 48, 80)
-LEVELS = 64
+LEVELS = 200
+USUAL_LEVELS = 20  # p-values over 0.01, for lengths that the table has no plain text for
 SECRETS = "secrets array<struct<kind: string, start: long, end: long>>"
 _KEY = np.array([chr(b).isalnum() and b < 128 or chr(b) in "+/_=-" for b in range(256)])
 
@@ -93,8 +94,8 @@ def _battery(x: np.ndarray, lengths: np.ndarray, n: np.ndarray, size: int) -> np
     return np.exp(-half) * (1 + half + half**2 / 2)
 
 
-def _candidates(column: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
-    """For chunks of a column: row, start byte in its text, length, and p-values of each run of key characters and of its decoy."""
+def _chunks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For chunks of a column: first row, bytes, where each text begins, and start and length of each long run of key characters."""
     at, data = text_buffers(column)
     first = 0
     while first < len(at) - 1:
@@ -102,42 +103,46 @@ def _candidates(column: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
         part, offsets = data[at[first] : at[last]], at[first : last + 1] - at[first]
         starts, ends = runs(part, offsets, _KEY)
         long = ends - starts >= SHORTEST
-        starts, lengths = starts[long], (ends - starts)[long]
-        plain = SPACED[part]
-        letters, before = part[plain], np.cumsum(plain)[starts] - 1 if len(starts) else starts
-        enough = before >= lengths
-        decoys = np.zeros(len(starts))
-        decoys[enough] = randomness(np.where(_KEY[letters], letters, 101), (before - lengths)[enough], lengths[enough])
-        row = np.searchsorted(offsets, starts, "right") - 1
-        yield first + row, starts - offsets[row], lengths, randomness(part, starts, lengths), decoys
+        yield first, part, offsets, starts[long], (ends - starts)[long]
         first = last
 
 
+def _candidates(column: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
+    """For chunks of a column: row, start byte in its text, length, and p-value of each long run of key characters."""
+    for first, part, offsets, starts, lengths in _chunks(column):
+        row = np.searchsorted(offsets, starts, "right") - 1
+        yield first + row, starts - offsets[row], lengths, randomness(part, starts, lengths)
+
+
 def _level(p: np.ndarray) -> np.ndarray:
-    """Steps of half a power of ten; 0 is the most random."""
-    return np.minimum(-2 * np.log10(np.maximum(p, 1e-300)), LEVELS - 1).astype(np.int64)
+    """Steps of a tenth of a power of ten; 0 is the most random."""
+    return np.minimum(-10 * np.log10(np.maximum(p, 1e-300)), LEVELS - 1).astype(np.int64)
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        total = np.zeros((2, len(BANDS), LEVELS), np.int64)
-        for _, _, lengths, p, decoys in _candidates(batch.column(0)):
-            band = np.searchsorted(BANDS, lengths, "right") - 1
-            np.add.at(total[0], (band, _level(p)), 1)
-            np.add.at(total[1], (band, _level(decoys)), 1)
-        band, level = np.nonzero(total.sum(0))
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (band, level, total[0][band, level], total[1][band, level])], ["band", "level", "found", "decoys"])
+        total = np.zeros((len(BANDS), LEVELS), np.int64)
+        for _, part, offsets, starts, lengths in _chunks(batch.column(0)):
+            plain = _KEY[part]
+            plain[np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())] = False
+            letters, bounds = part[plain], np.concatenate(([0], np.cumsum(plain)))[offsets]
+            for band, length in enumerate(BANDS):
+                # Strings stay inside one text, so that the counts don't depend on how the table is divided.
+                each = np.diff(bounds) // length
+                begin = np.repeat(bounds[:-1] - length * (np.cumsum(each) - each), each) + length * np.arange(each.sum())
+                total[band] += np.bincount(_level(randomness(letters, begin, np.full(len(begin), length))), minlength=LEVELS)
+        band, level = np.nonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (band, level, total[band, level])], ["band", "level", "n"])
 
 
 def random_levels(docs: DataFrame, text: str = "text", false_share: float = 0.01) -> list[int]:
     """For each band of lengths, the number of levels that count as random."""
     texts = docs.select(F.col(text).cast("string").alias("text"))
-    rows = texts.mapInArrow(_counts, "band long, level long, found long, decoys long").groupBy("band", "level").agg(F.sum("found"), F.sum("decoys")).collect()
-    found, decoys = np.zeros((2, len(BANDS), LEVELS))
-    for band, level, a, b in rows:
-        found[band, level], decoys[band, level] = a, b
-    good = (np.cumsum(decoys, 1) + 1) <= false_share * np.cumsum(found, 1)
-    return [int(np.flatnonzero(g).max(initial=-1)) + 1 for g in good]
+    rows = texts.mapInArrow(_counts, "band long, level long, n long").groupBy("band", "level").agg(F.sum("n")).collect()
+    plain = np.zeros((len(BANDS), LEVELS), np.int64)
+    for band, level, n in rows:
+        plain[band, level] = n
+    return [int((np.cumsum(x) <= false_share * x.sum()).sum()) if x.any() else USUAL_LEVELS for x in plain]
 
 
 def known_secrets(text: str) -> list[tuple[int, int, int]]:
@@ -157,7 +162,7 @@ def _scan(text: str, levels: list[int]) -> Callable[[pa.RecordBatch], dict[str,
         look = pc.or_(pc.match_substring_regex(column, r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]""", ignore_case=True),
                       pc.or_(pc.match_substring(column, "AKIA"), pc.match_substring_regex(column, "[0-9a-f]{24}")))
         found = {i: known_secrets(column[i].as_py()) for i in np.flatnonzero(look.to_numpy(zero_copy_only=False)).tolist()}
-        for row, start, length, p, _ in _candidates(column):
+        for row, start, length, p in _candidates(column):
             random = _level(p) < allowed[np.searchsorted(BANDS, length, "right") - 1]
             for i, a, n in zip(row[random].tolist(), start[random].tolist(), length[random].tolist()):
                 a = len(column[i].as_py().encode()[:a].decode())

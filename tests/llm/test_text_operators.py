@@ -140,6 +140,20 @@ def test_secrets(spark, docs):
     assert masked[0] == "é [assign]' and token=ab and [access] [hex]"
 
 
+def test_few_and_many_random_strings_are_found(spark):
+    r = random.Random(12)
+
+    def key(n):
+        """A made-up credential."""
+        return "".join(r.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", k=n))
+
+    plain = [prose(r, 200) for _ in range(60)]
+    for keys in ([key(n) for n in (24, 40, 60, 90)], [key(40) for _ in range(400)]):
+        texts = [*plain, f"{prose(r, 20)} {' '.join(keys)} {prose(r, 20)}"]
+        found = secret_scan.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).where("size(secrets) > 0").collect()
+        assert [x.doc_id for x in found] == [60] and len(found[0].secrets) >= 0.9 * len(keys)
+
+
 def test_packing_keeps_every_word_and_all_rules(docs, rows):
     placed = packing.pack_documents(docs, capacity=256, per_source=2).collect()
     info = {i: (text, source) for i, text, _, source, _ in rows}
