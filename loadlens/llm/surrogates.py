@@ -7,7 +7,8 @@ script and case, vowels stay vowels, digits stay digits, punctuation stays. A kn
 Being a permutation, it gives one person's data the same surrogate in every document and
 different data different ones, with no table of replacements. Surrogates of one form can't be taken by another. After each
 replacement a check repeats the permutation while the result is not of the same kind (a
-card number with or without a valid check digit) or is the original itself.
+card number with or without a valid check digit). The permutation runs through all strings of a form in one
+cycle, so none is its own surrogate.
 
 NULL texts stay NULL; texts without personal data stay as they are.
 """
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 import hmac
+import math
 import re
 from collections.abc import Callable
 
@@ -47,17 +49,33 @@ ENTITY = re.compile("|".join(f"(?P<{k}>{v})".replace(r"\1", r"(?P=gap)").replace
 _WORTH_A_LOOK = r"@|\d{3}|\d\.\d|Mr|Ms|Dr|Prof|Herr|Frau|Monsieur|Madame|Señor"
 
 
-def permute(values: list[int], sizes: list[int], key: bytes, form: str) -> list[int]:
-    """A keyed permutation of all lists with 0 <= values[i] < sizes[i] (an unbalanced Feistel network)."""
+def _network(values: list[int], sizes: list[int], key: bytes, form: str, sign: int = 1) -> list[int]:
+    """Mix lists with 0 <= values[i] < sizes[i] one-to-one (an unbalanced Feistel network); the sign -1 undoes it."""
     values = list(values)
-    for turn in range(8):
+    for turn in range(8)[::sign]:
         fixed = ",".join(str(v) for v in values[(turn + 1) % 2 :: 2])
         stream = hashlib.shake_128(hmac.digest(key, f"{form}|{turn}|{fixed}".encode(), "sha256")).digest(4 * len(values))
         for i in range(turn % 2, len(values), 2):
-            values[i] = (values[i] + int.from_bytes(stream[4 * i : 4 * i + 4])) % sizes[i]
+            values[i] = (values[i] + sign * int.from_bytes(stream[4 * i : 4 * i + 4])) % sizes[i]
     return values
 
 
+def permute(values: list[int], sizes: list[int], key: bytes, form: str) -> list[int]:
+    """A keyed permutation of all lists with 0 <= values[i] < sizes[i] that has one cycle, so no list stays the same."""
+    total, number = math.prod(sizes), 0
+    for v, n in zip(_network(values, sizes, key, form), sizes):
+        number = number * n + v
+    # A step that shares no factor with the number of lists visits all of them.
+    step = 1 + int.from_bytes(hmac.digest(key, f"{form}|step".encode(), "sha256")) % max(1, total - 1)
+    while math.gcd(step, total) != 1:
+        step += 1
+    number, moved = (number + step) % total, []
+    for n in reversed(sizes):
+        number, v = divmod(number, n)
+        moved.append(v)
+    return _network(moved[::-1], sizes, key, form, -1)
+
+
 def _permute_text(text: str, key: bytes, kind: str) -> str:
     """Permute the letters and digits of a text, ignoring case, and give the result the case of the original."""
     low = [c.lower() if len(c.lower()) == 1 else c for c in text]
@@ -77,7 +95,7 @@ def _valid_card(digits: str) -> bool:
 
 
 def _checked(value: str, step: Callable[[str], str], alike: Callable[[str], bool] = lambda s: True) -> str:
-    """Repeat a permutation until its result is of the same kind as ``value``, and past ``value`` itself if it can be."""
+    """Repeat a permutation until its result is of the same kind as ``value``; it is ``value`` itself only if no other string is."""
     new = step(value)
     while not alike(new):
         new = step(new)
@@ -113,7 +131,7 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
 def _new_name(name: str, key: bytes) -> str:
     for gender, names in enumerate(_NAMES):
         if name in names:
-            return names[permute([names.index(name), 0], [len(names), 1], key, f"given{gender}")[0]]
+            return names[permute([names.index(name)], [len(names)], key, f"given{gender}")[0]]
     known = {n for names in _NAMES for n in names}
     return _checked(name, lambda n: _permute_text(n, key, "name"), lambda n: n not in known)
 

@@ -182,6 +182,19 @@ def test_surrogates_are_one_to_one_and_of_the_same_form():
     assert text.split()[1] in surrogates.GIVEN_NAMES[1].split()
 
 
+def test_no_surrogate_equals_its_original():
+    # Made-up names and numbers.
+    short = {"name": ["Mr Li", "Ms Bo", "Dr Ng"], "phone": ["+45 12 34 56 78"], "ip": ["10.0.0.1"], "email": ["a@b.com"], "card": ["4111 1111 1111 1111"]}
+    given = [f"Dr {n}" for names in surrogates.GIVEN_NAMES for n in names.split()]
+    for k in range(150):
+        key = str(k).encode()
+        assert all(surrogates.surrogate(kind, v, key) != v for kind, values in short.items() for v in values)
+        new = [surrogates.surrogate("name", v, key) for v in given]
+        assert sorted(new) == sorted(given) and all(a != b for a, b in zip(new, given))
+    pairs = list(itertools.product(range(5), range(3)))
+    assert sorted(tuple(surrogates.permute(list(p), [5, 3], b"k", "")) for p in pairs) == pairs
+
+
 def test_resampling_prefers_texts_like_the_target(spark):
     r = random.Random(4)
     rows = [(i, prose(r, 40) if i % 2 else " ".join(r.choice(["junk", "###", "buy"]) for _ in range(40))) for i in range(200)] + [(200, None), (201, "")]
