@@ -1,6 +1,7 @@
 """Replace personal data by surrogates of the same form.
 
-Email addresses, phone numbers, IP addresses, card numbers and names after a title are found. Each is
+Email addresses, phone numbers, IP addresses, card numbers and names are found: names after a title, known given names
+with a surname, and every other mention of these names in the same text. Each is
 replaced through a keyed permutation of all strings of its form: letters stay letters of their
 script and case, vowels stay vowels, digits stay digits, punctuation stays. A known given name becomes another one of its gender.
 
@@ -38,15 +39,40 @@ _NAMES = [n.split() for n in GIVEN_NAMES]
 ALPHABETS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "áéíóúàèìòùâêîôûäëïöü", "çñß", "аеёиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ"]
 _CLASS = {c: (a, a.index(c)) for a in ALPHABETS for c in a}
 
+TITLES = "Mr Mrs Ms Dr Prof Herr Frau Monsieur Madame Señor Señora".split()
+_UPPER = "".join(c for c in map(chr, range(0x530)) if c.isupper())
+# The rest of a name after its first letter, and further names, with initials and particles between them.
+_REST = rf"(?:\w+|['’][{_UPPER}]\w+)(?:['’-][{_UPPER}]\w+)*"
+_BETWEEN = rf"(?:(?:[{_UPPER}]\.|de|la|del|di|da|van|von|der|den) )*"
+_NEXT = rf" {_BETWEEN}[{_UPPER}]{_REST}"
+
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)",
     "phone": r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)|\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<!\d)\d{3}-\d{3}-\d{4}(?!\d)",
     "card": r"(?<![\d.])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?!\d)",
-    "name": r"\b(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Monsieur|Madame|Señor|Señora)\.? [^\W\d_a-z]\w+(?: [^\W\d_a-z]\w+)?",
+    "name": rf"\b(?:{'|'.join(TITLES)})\.? {_BETWEEN}(?![a-z\d_])\w{_REST}(?:{_NEXT}){{0,2}}|\b(?:{'|'.join(n for names in _NAMES for n in names)})(?:{_NEXT}){{1,2}}",
 }
-ENTITY = re.compile("|".join(f"(?P<{k}>{v})".replace(r"\1", r"(?P=gap)").replace("([ -]?)", "(?P<gap>[ -]?)") for k, v in PATTERNS.items()))
-_WORTH_A_LOOK = r"@|\d{3}|\d\.\d|Mr|Ms|Dr|Prof|Herr|Frau|Monsieur|Madame|Señor"
+# Only the digits 0-9 count: others have no surrogates.
+ENTITY = re.compile("|".join((f"(?P<{k}>{v})" if k == "name" else f"(?P<{k}>(?a:{v}))").replace(r"\1", r"(?P=gap)").replace("([ -]?)", "(?P<gap>[ -]?)") for k, v in PATTERNS.items()))
+
+
+def _looser(pattern: str) -> str:
+    """A pattern for Arrow's search, which has no look-around and no back references, that finds all that ``pattern`` finds."""
+    pattern = re.sub(r"\(\?<?[!=][^()]*\)|\\b", "", pattern).replace(r"\1", "[ -]?")
+    return pattern.replace(r"\w", r"[^\s]").replace(f"[{_UPPER}]", r"[^\sa-z]")
+
+
+# One by one, as the search is much slower for all of them together.
+_WORTH_A_LOOK = [_looser(p) for p in PATTERNS.values()]
+
+
+def _worth_a_look(column: pa.Array) -> np.ndarray:
+    """Which texts may have personal data."""
+    found = np.zeros(len(column), bool)
+    for pattern in _WORTH_A_LOOK:
+        found |= pc.match_substring_regex(column, pattern).fill_null(False).to_numpy(zero_copy_only=False)
+    return found
 
 
 def _network(values: list[int], sizes: list[int], key: bytes, form: str, sign: int = 1) -> list[int]:
@@ -124,11 +150,17 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
         name, _, domain = value.partition("@")
         host, _, top = domain.rpartition(".")
         return f"{_permute_text(f'{name}@{host}', key, kind)}.{top}"
-    title, *names = value.split(" ")
-    return " ".join([title, *(_new_name(n, key) for n in names)])
+    return " ".join(w if w.rstrip(".") in TITLES or w.islower() else _new_words(w, key) for w in value.split(" "))
+
+
+def _new_words(name: str, key: bytes) -> str:
+    """Each part of a name such as Smith-Jones by itself, so that it has the same surrogate where it stands alone."""
+    return re.sub(r"[^\W\d_]+", lambda m: _new_name(m[0], key), name)
 
 
 def _new_name(name: str, key: bytes) -> str:
+    if len(name) > 1 and name.isupper():
+        return _new_name(name.capitalize(), key).upper()
     for gender, names in enumerate(_NAMES):
         if name in names:
             return names[permute([names.index(name)], [len(names)], key, f"given{gender}")[0]]
@@ -136,15 +168,34 @@ def _new_name(name: str, key: bytes) -> str:
     return _checked(name, lambda n: _permute_text(n, key, "name"), lambda n: n not in known)
 
 
+def _mentions(names: list[str]) -> re.Pattern | None:
+    """Finds the words of names, also in capitals, wherever they stand alone."""
+    found = {w for name in names for w in re.findall(r"[^\W\d_]{2,}", name) if w not in TITLES and not w.islower()}
+    found |= {w.upper() for w in found}
+    return re.compile(rf"(?<!\w)(?:{'|'.join(sorted(found))})(?!\w)") if found else None
+
+
 def replace_entities(text: str, key: bytes) -> tuple[str, int]:
     """The text with surrogates, and how many there are."""
-    return ENTITY.subn(lambda m: surrogate(m.lastgroup if m.lastgroup != "gap" else "card", m[0], key), text)
+    found = list(ENTITY.finditer(text))
+    mentions = _mentions([m[0] for m in found if m.lastgroup == "name"])
+    parts, at, n = [], 0, len(found)
+    for m in [*found, None]:
+        between = text[at : m.start() if m else len(text)]
+        if mentions:
+            between, more = mentions.subn(lambda w: _new_name(w[0], key), between)
+            n += more
+        parts.append(between)
+        if m:
+            parts.append(surrogate(m.lastgroup if m.lastgroup != "gap" else "card", m[0], key))
+            at = m.end()
+    return "".join(parts), n
 
 
 def _replace(key: bytes, text: str) -> Callable[[pa.RecordBatch], dict[str, pa.Array]]:
     def run(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         column = batch.column(batch.schema.get_field_index(text))
-        look = pc.match_substring_regex(column, _WORTH_A_LOOK).fill_null(False).to_numpy(zero_copy_only=False)
+        look = _worth_a_look(column)
         found = [replace_entities(column[i].as_py(), key) for i in np.flatnonzero(look).tolist()]
         counts = np.zeros(len(column), np.int64)
         counts[look] = [n for _, n in found]

@@ -195,6 +195,17 @@ def test_no_surrogate_equals_its_original():
     assert sorted(tuple(surrogates.permute(list(p), [5, 3], b"k", "")) for p in pairs) == pairs
 
 
+def test_names_without_title_and_later_mentions(spark):
+    # Made-up people and numbers.
+    texts = ["Mary Smith met Mrs Anna O'Brien-Löw. Smith's car was SMITH red; Löw and Mary left.", "Call +45 12 34 56 78 now", "Juan de la Cruz", "Mark my words, Smith", None]
+    rows = surrogates.pseudonymise(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), b"k").orderBy("doc_id").collect()
+    new = [x.text for x in rows]
+    assert [x.n_replaced for x in rows] == [6, 1, 1, 0, 0] and new[3:] == texts[3:]
+    assert not re.search("Mary|Smith|SMITH|Anna|Brien|Löw", new[0]) and "12 34 56 78" not in new[1] and not re.search("Juan|Cruz", new[2])
+    given, surname, _, _, _, other, again, _, _, capitals, _, last, _, first, _ = new[0].split(" ")
+    assert (again, capitals, first) == (f"{surname}'s", surname.upper(), given) and other.endswith(f"-{last}.")
+
+
 def test_resampling_prefers_texts_like_the_target(spark):
     r = random.Random(4)
     rows = [(i, prose(r, 40) if i % 2 else " ".join(r.choice(["junk", "###", "buy"]) for _ in range(40))) for i in range(200)] + [(200, None), (201, "")]
