@@ -3,8 +3,8 @@
 A line is compared by its words, ignoring the case of A-Z and the amount of
 white space. It is *common* on a host when at least ``min_documents`` documents
 there hold it and they are more than ``max_share`` of the host's documents.
-Copies of one article must not make its lines common, so documents
-with the same smallest 3-word hash count as one: exact copies always share it, near copies mostly.
+Copies of one article must not make its lines common, so documents with the same words in the same order
+count as one. Documents that only share lines all count, however few words of their own they have.
 
 A document is rejected when
 
@@ -74,16 +74,12 @@ def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _lines_of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for t in split_texts(batch.column(1), lower=True):
-            grams, places = t.grams(3)
-            who = np.searchsorted(t.bounds, places, "right") - 1
-            article = np.full(t.n, np.iinfo(np.uint64).max)
-            np.minimum.at(article, who, grams)
-            short = np.flatnonzero((t.counts > 0) & (t.counts < 3))
-            article[short] = t.range_hashes(t.offsets[short], t.offsets[short + 1])
             _, _, first, last = _lines(t)
             owner = np.searchsorted(t.bounds, first, "right") - 1
             # One row with the line 0 stands for the document itself.
             there = np.flatnonzero(t.counts)
+            article = np.zeros(t.n, np.uint64)
+            article[there] = _line_keys(t, t.bounds[there], t.bounds[there + 1])
             line = np.concatenate((np.zeros(len(there), np.uint64), _line_keys(t, first, last)))
             owner = np.concatenate((there, owner))
             yield pa.RecordBatch.from_arrays(

@@ -104,6 +104,14 @@ def test_common_lines_go_and_depleted_documents_are_rejected(spark):
     assert found[0].cleaned_text == texts[0].split("\n")[0] + "\n"
 
 
+def test_documents_made_mostly_of_shared_lines_are_rejected_and_copies_are_not(spark):
+    r = random.Random(14)
+    shared, article = "\n".join(prose(r, 20) for _ in range(10)), prose(r, 80)
+    texts = [f"{shared}\n{prose(r, 20)}" for _ in range(50)] + [article, article.upper(), article.replace(" ", "  ")] * 10
+    found = quality.quality_rules(spark.createDataFrame([(i, t, "host") for i, t in enumerate(texts)], "doc_id long, text string, source string")).collect()
+    assert {x.doc_id for x in found if x.kept} == set(range(50, 80))
+
+
 def test_leaks_are_found_in_any_case_and_clean_texts_are_not(spark, docs, rows):
     r = random.Random(9)
     items = [(k, *benchmark_leaks.split_item(" ".join("".join(r.choices("bdfgklmnprst" + "aeiou" * 2, k=6)) for _ in range(n)) + ".")) for k, n in enumerate((15, 30, 60))]
