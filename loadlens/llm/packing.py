@@ -46,9 +46,9 @@ class Bins:
         shift = self.source_bits.setdefault(source, self.per_source * len(self.source_bits)) if source is not None else None
         mask = ((1 << self.per_source) - 1) << shift if source is not None else 0
         bit = 1 << self.copy_bits.setdefault(copy, len(self.copy_bits)) if copy is not None else 0
-        # What was passed over for the copy just before is still in conflict.
-        same = copy is not None and self.last[:2] == (size, copy)
-        room, at = self.last[2:] if same else (size, 0)
+        # What was passed over for a copy from the same source just before is still in conflict.
+        same = copy is not None and self.last[:3] == (size, copy, source)
+        room, at = self.last[3:] if same else (size, 0)
         while rest := self.rooms >> room:
             step = (rest & -rest).bit_length() - 1
             room, at = room + step, 0 if step else at
@@ -61,7 +61,7 @@ class Bins:
                     if not there:
                         self.rooms &= ~(1 << room)
                     self._fill(chosen, room - size, mask, bit)
-                    self.last = (size, copy, size, 0)
+                    self.last = (size, copy, source, size, 0)
                     return chosen
                 at += 1
             room += 1
@@ -69,7 +69,7 @@ class Bins:
         self.sources.append(0)
         self.copies.append(0)
         self._fill(len(self.copies) - 1, self.capacity - size, mask, bit)
-        self.last = (size, copy, self.capacity + 1, 0) if same else (size, copy, size, 0)
+        self.last = (size, copy, source, self.capacity + 1, 0)
         return len(self.copies) - 1
 
     def _fill(self, chosen: int, room: int, mask: int, bit: int) -> None:

@@ -178,6 +178,13 @@ def test_packing_keeps_every_word_and_all_rules(docs, rows):
         assert max(Counter(" ".join(words(info[p.doc_id][0])) for p in pieces).values()) == 1
 
 
+def test_copies_from_another_source_use_the_room_that_is_left():
+    # Three bins with room for 4 take no more of "hot", but do take copies from another source.
+    items = [(i, 6, "hot", None) for i in range(3)] + [(10 + i, 4, "hot", 7) for i in range(3)] + [(20 + i, 4, "new", 7) for i in range(3)]
+    placed = {doc: chosen for doc, chosen, *_ in packing.pack(items, 10, 1)}
+    assert sorted(placed[20 + i] for i in range(3)) == sorted(placed[i] for i in range(3))
+
+
 def test_surrogates_are_one_to_one_and_of_the_same_form():
     key = b"test"
     # Made-up addresses and numbers.
