@@ -22,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadlens.llm.storage import staged
+from loadlens.llm.near_copies import near_copy_groups
+from loadlens.llm.storage import broadcast_if_small, staged
 
 GROUP_TOKENS = 4_000_000
 PLACED = "doc_id long, bin long, position int, start long, n_tokens long"
@@ -117,9 +118,7 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, per_source: int = 2, d
     sized = docs.select(
         F.col(doc_id).cast("long").alias("doc_id"), F.col(source).cast("string").alias("source"),
         F.when(F.length(words) > 0, F.length(words) - F.length(F.replace(words, F.lit(" "))) + 1).otherwise(0).cast("long").alias("n_tokens"),
-        (F.xxhash64(copies) if copies else F.xxhash64(words)).alias("copies"))
-    if copies:
-        sized = sized.withColumn("copies", F.when(docs[copies].isNotNull(), F.col("copies")))
+        (F.when(F.col(copies).isNotNull(), F.xxhash64(copies)) if copies else F.xxhash64(words)).alias("copies"))
     sized = staged(sized, "document-sizes")
     groups = max(1, -(-(sized.agg(F.sum("n_tokens")).first()[0] or 0) // GROUP_TOKENS))
     dealt = sized.where("n_tokens > 0").withColumn("group", F.pmod(F.xxhash64("doc_id", "copies"), F.lit(groups)))
@@ -130,5 +129,12 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, per_source: int = 2, d
 
 
 def packed_documents(spark, folder: str) -> DataFrame:
-    """The training sequence and place of every document of the table ``documents``."""
-    return pack_documents(spark.read.parquet(f"{folder}/documents.parquet"))
+    """The training sequence and place of every document of the table ``documents``; near copies are kept apart.
+
+    Near copies are texts that are 80 % alike in 5-word runs. Rows without an id are told apart by their text.
+    """
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "source", "text")
+    groups = near_copy_groups(docs, width=5, percent=80).where("doc_id <> component_id")
+    groups = staged(groups.groupBy("doc_id").agg(F.min("component_id").alias("first_copy")), "copies")
+    copies = F.coalesce("first_copy", "doc_id", F.xxhash64("text"))
+    return pack_documents(docs.join(broadcast_if_small(groups), "doc_id", "left").withColumn("copies", copies), copies="copies")

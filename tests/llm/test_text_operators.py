@@ -185,6 +185,16 @@ def test_copies_from_another_source_use_the_room_that_is_left():
     assert sorted(placed[20 + i] for i in range(3)) == sorted(placed[i] for i in range(3))
 
 
+def test_near_copies_are_packed_apart(spark, tmp_path):
+    r = random.Random(15)
+    base = prose(r, 100)
+    texts = [f"{base} {prose(r, 2)}" for _ in range(6)] + [prose(r, 100) for _ in range(6)]
+    rows = [(i, t, f"s{i}") for i, t in enumerate(texts)] + [(None, "no id", None)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    placed = packing.packed_documents(spark, str(tmp_path)).collect()
+    assert len(placed) == 13 and len({x.bin for x in placed if x.doc_id is not None and x.doc_id < 6}) == 6
+
+
 def test_surrogates_are_one_to_one_and_of_the_same_form():
     key = b"test"
     # Made-up addresses and numbers.
