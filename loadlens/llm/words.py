@@ -31,6 +31,8 @@ def mix(x: np.ndarray) -> np.ndarray:
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD1B54A32D192ED03))
 _BYTES_LOWER = _BYTES.copy()
 _BYTES_LOWER[65:91] = _BYTES[97:123]
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 _IN_WORD = np.ones(256, bool)
 _IN_WORD[[0x20, *range(0x09, 0x0E)]] = False
 SPACED = _IN_WORD
@@ -114,7 +116,7 @@ def split_texts(column: pa.Array, lower: bool = False, letters: np.ndarray = SPA
     first = 0
     while first < len(at) - 1:
         last = max(first + 1, int(np.searchsorted(at, at[first] + chunk_bytes, "right")) - 1)
-        yield _split(first, data[at[first] : at[last]], at[first : last + 1] - at[first], lower, letters)
+        yield find_words(first, data[at[first] : at[last]], at[first : last + 1] - at[first], lower, letters)
         first = last
 
 
@@ -130,10 +132,27 @@ def runs(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray) -> tuple[np
     return np.flatnonzero(begins), np.flatnonzero(stops) + 1
 
 
-def _split(first: int, data: np.ndarray, offsets: np.ndarray, lower: bool, letters: np.ndarray) -> Texts:
+def find_words(first: int, data: np.ndarray, offsets: np.ndarray, lower: bool, letters: np.ndarray) -> Texts:
+    """The words of some whole texts, whose bytes are back to back in ``data``."""
     starts, ends = runs(data, offsets, letters)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((_BYTES_LOWER if lower else _BYTES)[data] * _powers(_BASE, len(data)), out=sums[1:])
     texts = Texts(first, data, offsets, starts, ends, np.searchsorted(starts, offsets), sums[:0], sums)
     texts.hashes = texts.range_hashes(starts, ends)
     return texts
+
+
+def joined_words(t: Texts, starts: np.ndarray, size: int) -> pa.Array:
+    """The ``size`` words from each word of ``starts`` on, in lower case (A-Z) and parted by one space."""
+    words = (starts[:, None] + np.arange(size)).ravel()
+    # Each word is copied with the byte after it, which becomes the space; a phrase drops its last one.
+    lengths = t.ends[words] - t.starts[words] + 1
+    lengths[size - 1 :: size] -= 1
+    ends = np.cumsum(lengths)
+    at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(t.starts[words] - ends + lengths, lengths)
+    out = LOWER[t.data[at]]
+    spaces = np.ones(len(words), bool)
+    spaces[size - 1 :: size] = False
+    out[ends[spaces] - 1] = 0x20
+    offsets = np.concatenate(([0], ends[size - 1 :: size])).astype(np.int32)
+    return pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(out))
