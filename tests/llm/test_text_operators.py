@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from loadlens.llm import (benchmark_leaks, components, context_mixing, near_copies, packing, quality, repeated_passages, resampling, secret_scan, surrogates,
+from loadlens.llm import (benchmark_leaks, components, context_mixing, families, near_copies, packing, quality, repeated_passages, resampling, secret_scan, surrogates,
                           toxicity)
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -70,7 +70,7 @@ def test_near_copies_equal_brute_force(docs, rows):
 def test_near_copies_split_over_blocks(docs, monkeypatch):
     whole = sorted(near_copies.near_copy_groups(docs).collect())
     monkeypatch.setattr(near_copies, "TILE_ROWS", 3)
-    monkeypatch.setattr(near_copies, "FAMILY_SHINGLES", 200)
+    monkeypatch.setattr(families, "FAMILY_SHINGLES", 200)
     assert sorted(near_copies.near_copy_groups(docs).collect()) == whole
 
 
