@@ -77,7 +77,7 @@ def _edges(frequent: np.ndarray) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             languages = batch.column(1).to_numpy().view(np.uint64)
-            for t in split_texts(batch.column(2), lower=True, letters=_WORD, chunk_bytes=4 << 20):
+            for t in split_texts(batch.column(2), lower=True, letters=_WORD, chunk_bytes=1 << 20):
                 if not len(t.hashes):
                     continue
                 pairs, linked = _pairs(t, languages)
