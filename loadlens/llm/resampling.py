@@ -19,10 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadlens.llm.arrow import add_columns, text_column
+from loadlens.llm.storage import about, staged
 from loadlens.llm.words import Texts, split_texts
 from loadlens.operators.ordering import with_position
 
 BUCKETS = 10_000
+MOST_TARGETS = 50_000
 
 
 def _ngrams(t: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -62,15 +64,15 @@ def _weigh(ratios: np.ndarray, text: str) -> Callable[[pa.RecordBatch], dict[str
 def resample(docs: DataFrame, target: DataFrame, share: float, text: str = "text", doc_id: str = "doc_id", seed: int = 1) -> DataFrame:
     """Draw ``share`` of the rows of ``docs``: their ids, ``log_weight`` and ``position`` in the draw."""
     ratios = ngram_model(target, text) - ngram_model(docs, text)
-    weighed = add_columns(text_column(docs.select(doc_id, text), text), _weigh(ratios, text), "log_weight double", drop=(text,))
+    weighed = staged(add_columns(text_column(docs.select(doc_id, text), text), _weigh(ratios, text), "log_weight double", drop=(text,)), "weights")
     uniform = (F.pmod(F.xxhash64(doc_id, F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     drawn = weighed.withColumn("key", F.col("log_weight") - F.log(-F.log(uniform)))
-    k = round(share * docs.count())
+    k = round(share * weighed.count())
     return with_position(drawn, [F.col("key").desc(), F.col(doc_id).asc()], kind="long").where(F.col("position") <= k).drop("key")
 
 
 def resampled_documents(spark, folder: str) -> DataFrame:
-    """Four fifths of the table ``documents``, drawn by their likeness to texts labelled as good."""
+    """Four fifths of the table ``documents``, drawn by their likeness to texts labelled as good; about ``MOST_TARGETS`` of those at most."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     good = spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1").select("doc_id")
-    return resample(docs, docs.join(good, "doc_id", "left_semi"), share=0.8)
+    return resample(docs, docs.join(F.broadcast(about(good, MOST_TARGETS)), "doc_id", "left_semi"), share=0.8)

@@ -26,3 +26,9 @@ def broadcast_if_small(written: DataFrame, most_rows: int = 1_000_000) -> DataFr
     Beyond that Spark shuffles both sides of the join.
     """
     return F.broadcast(written) if written.count() <= most_rows else written
+
+
+def about(rows: DataFrame, most: int, key: str = "doc_id") -> DataFrame:
+    """All of ``rows``, or about ``most`` of them, chosen by a hash of their key: the same ones in every run."""
+    n = rows.count()
+    return rows if n <= most else rows.where(F.pmod(F.xxhash64(key, F.lit(1)), F.lit(1 << 40)) < int(most / n * (1 << 40)))
