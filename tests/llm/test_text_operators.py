@@ -6,6 +6,7 @@ import itertools
 import math
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -185,6 +186,36 @@ def test_copies_from_another_source_use_the_room_that_is_left():
     assert sorted(placed[20 + i] for i in range(3)) == sorted(placed[i] for i in range(3))
 
 
+def tightest(bins, size, source, copy, per_source):
+    """The least room among all bins that take the document, by looking at each."""
+    fit = [b["room"] for b in bins if b["room"] >= size and copy not in b["copies"] and b["sources"].count(source) < per_source]
+    return min(fit, default=None)
+
+
+def test_every_document_goes_to_the_tightest_compatible_bin(monkeypatch):
+    monkeypatch.setattr(packing, "OFTEN", 5)
+    r = random.Random(4)
+    for per_source in (1, 2):
+        items = [(i, r.randint(1, 30), r.choice(["hot", "hot", f"s{i % 9}"]), r.choice([7, i % 20, 100 + i])) for i in range(400)]
+        info, bins = {i: item for i, *item in items}, {}
+        for doc, chosen, *_ in packing.pack(items, 40, per_source):
+            size, source, copy = info[doc]
+            best = tightest(bins.values(), size, source, copy, per_source)
+            assert best == (bins[chosen]["room"] if chosen in bins else None)
+            b = bins.setdefault(chosen, {"room": 40, "copies": set(), "sources": []})
+            b["room"] -= size
+            b["copies"].add(copy)
+            b["sources"].append(source)
+
+
+def test_one_large_source_is_packed_in_seconds():
+    r = random.Random(4)
+    began = time.process_time()
+    items = [(i, r.randint(1, 200), "hot" if i % 3 else f"s{i % 50}", 1 if i % 5 == 0 else i) for i in range(40_000)]
+    assert len(list(packing.pack(items, 2048, 2))) == 40_000
+    assert time.process_time() - began < 20
+
+
 def test_near_copies_are_packed_apart(spark, tmp_path):
     r = random.Random(15)
     base = prose(r, 100)
