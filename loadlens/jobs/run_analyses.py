@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loadlens.model import read_run, read_table
-from loadlens.plans import diagnosis, quality, rankings, timeline
+from loadlens.plans import diagnosis, endpoints, failures, quality, rankings, timeline
 from loadlens.session import new_work_dir
 
 
@@ -73,3 +73,26 @@ def load_response_curve(spark: SparkSession, folder: str) -> DataFrame:
 def step_request_coverage(spark: SparkSession, folder: str) -> DataFrame:
     run = read_run(spark, folder, ("tx", "step", "requests"))
     return diagnosis.step_request_coverage(run.step, run.tx, run.requests)
+
+
+def path_templates(spark: SparkSession, folder: str) -> DataFrame:
+    run = read_run(spark, folder, ("tx", "step", "requests"))
+    return endpoints.path_templates(run.step, run.tx, run.requests)
+
+
+def request_critical_path(spark: SparkSession, folder: str) -> DataFrame:
+    run = read_run(spark, folder, ("tx", "step", "requests"))
+    return endpoints.request_critical_path(run.step, run.tx, run.requests)
+
+
+def error_templates(spark: SparkSession, folder: str) -> DataFrame:
+    return failures.error_templates(read_table(spark, folder, "tx"))
+
+
+def failing_step_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    run = read_run(spark, folder, ("tx", "step"))
+    return failures.failing_step_sequences(run.step, run.tx)
+
+
+def slow_periods(spark: SparkSession, folder: str) -> DataFrame:
+    return timeline.slow_periods(read_table(spark, folder, "step"))

@@ -38,6 +38,12 @@ def stream_throughput_per_minute(spark: SparkSession, folder: str) -> DataFrame:
     return live.throughput_result(spark, dirs)
 
 
+def stream_api_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    dirs = live.StreamDirs(new_work_dir(spark, "stream_api_breakdown"))
+    live.run_api_breakdown(spark, table_path(folder, "tx"), table_path(folder, "step"), table_path(folder, "requests"), dirs)
+    return live.api_breakdown_result(spark, dirs)
+
+
 def stream_dump_ingest(spark: SparkSession, folder: str) -> DataFrame:
     dirs = live.StreamDirs(new_work_dir(spark, "stream_dump_ingest"))
     dump_stream.run_dump_stream(spark, table_path(folder, "dump_lines"), dirs)

@@ -140,10 +140,9 @@ def api_stats(requests_with_steps: DataFrame, by: Sequence[str] = ()) -> DataFra
     )
 
 
-def api_breakdown(requests_with_steps: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per label and path: request statistics rounded half-up to 4 places, 0 when missing,
-    plus ``first_step``, the smallest step ordinal of the group (for ordering)."""
-    agg = requests_with_steps.groupBy(*by, "label", "path").agg(
+def api_sums(requests_with_steps: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per label and path, the sums that ``api_breakdown`` is made from; a stream can keep them as its state."""
+    return requests_with_steps.groupBy(*by, "label", "path").agg(
         F.min("step").alias("first_step"),
         F.sum("time_active").alias("_sum"),
         F.count("time_active").alias("_n"),
@@ -153,7 +152,11 @@ def api_breakdown(requests_with_steps: DataFrame, by: Sequence[str] = ()) -> Dat
         F.sum("bytes").alias("_bsum"),
         F.count("bytes").alias("_bn"),
     )
-    return agg.select(
+
+
+def api_figures(sums: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The figures of ``api_breakdown`` from the result of ``api_sums``."""
+    return sums.select(
         *by, "label", "path", "first_step",
         zero_if_missing(ratio_half_up("_sum", "_n", 4)).alias("avg_ms"),
         zero_if_missing(F.col("_min")).alias("min_ms"),
@@ -163,6 +166,12 @@ def api_breakdown(requests_with_steps: DataFrame, by: Sequence[str] = ()) -> Dat
     )
 
 
+def api_breakdown(requests_with_steps: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per label and path: request statistics rounded half-up to 4 places, 0 when missing,
+    plus ``first_step``, the smallest step ordinal of the group (for ordering)."""
+    return api_figures(api_sums(requests_with_steps, by), by)
+
+
 def error_counts(tx: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Transactions per exact error message; NULL is one group with ``err_count`` 0."""
     t = rel.unique_tx(tx.select(*by, "tx_id", "err_msg"), by)

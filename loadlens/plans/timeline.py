@@ -11,11 +11,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadlens.functions import ratio_half_up
 from loadlens.operators import relations as rel
+from loadlens.operators.percentiles import percentile_candidates
 
 DEFAULT_SPLIT = datetime(2026, 3, 5, 12, 0, 0, tzinfo=timezone.utc)
 
@@ -83,3 +84,45 @@ def soak_drift(step: DataFrame, tx: DataFrame, split: datetime = DEFAULT_SPLIT,
     ratio = F.when(F.col("avg_first_s").isNotNull() & (F.col("avg_first_s") != 0) & F.col("avg_second_s").isNotNull(),
                    F.col("avg_second_s") / F.col("avg_first_s"))
     return out.withColumn("ratio", ratio)
+
+
+def slow_periods(step: DataFrame, pct: int = 90, weight: int = 4, block_seconds: int = 60) -> DataFrame:
+    """Per label, the stretch of time in which it was slow most persistently.
+
+    A step is slow if it took the label's percentile ``pct`` or longer. A stretch scores ``weight`` for each slow step and loses 1 for each
+    other one; the best one counts, the earliest in a tie. Its score is the difference of two running totals, so each instant needs only the lowest
+    total before it. Totals and lowest totals are taken within blocks of ``block_seconds`` and over the blocks, and no task orders all steps of a label.
+    """
+    steps = rel.unique_steps(step.select("tx_id", "step_id", "label", "time_active", "start_ts"))
+    limits = percentile_candidates(steps, pct).groupBy("label").agg(F.min("time_active").alias("limit"))
+    timed = rel.join_null_safe(steps.where("start_ts IS NOT NULL AND time_active IS NOT NULL"), limits, ["label"])
+    slow = F.col("time_active") >= F.col("limit")
+    instants = timed.groupBy("label", F.unix_micros("start_ts").alias("at")).agg(
+        F.sum(F.when(slow, weight).otherwise(-1)).alias("score"), F.count(F.lit(1)).alias("n"), F.count_if(slow).alias("n_slow"), F.sum("time_active").alias("ms"))
+    sums = ("score", "n", "n_slow", "ms")
+    instants = instants.withColumn("block", F.floor(F.col("at") / (1_000_000 * block_seconds)))
+    inside = Window.partitionBy("label", "block").orderBy("at")
+    upto, blocks = inside.rowsBetween(Window.unboundedPreceding, 0), Window.partitionBy("label").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    rows = instants.select("label", "block", "at", *sums, *(F.sum(c).over(upto).alias(f"{c}_to") for c in sums))
+    # What lies before an instant in its block; the lowest score comes first in the struct, then the earliest instant.
+    before = F.struct((F.col("score_to") - F.col("score")).alias("score"), "at", *((F.col(f"{c}_to") - F.col(c)).alias(c) for c in sums[1:]))
+    rows = rows.withColumn("before", before).withColumn("lowest", F.min("before").over(upto))
+    per_block = rows.groupBy("label", "block").agg(F.min("before").alias("lowest"), *(F.sum(c).alias(c) for c in sums))
+    per_block = per_block.select("label", "block", "lowest", *(F.coalesce(F.sum(c).over(blocks), F.lit(0)).alias(c) for c in sums))
+
+    def shifted(one: str) -> Column:
+        """Totals within a block as totals since the first block."""
+        return F.struct((F.col(f"{one}.score") + F.col("base.score")).alias("score"), F.col(f"{one}.at").alias("at"), *((F.col(f"{one}.{c}") + F.col(f"base.{c}")).alias(c) for c in sums[1:]))
+
+    per_block = per_block.select("label", "block", F.struct(*sums).alias("base"), "lowest")
+    per_block = per_block.select("label", "block", "base", F.min(shifted("lowest")).over(blocks).alias("earlier"))
+    rows = rel.join_null_safe(rows, per_block, ["label", "block"])
+    start = F.least(shifted("lowest"), "earlier")
+    rows = rows.select("label", "at", start.alias("start"), F.struct(*((F.col(f"{c}_to") + F.col(f"base.{c}")).alias(c) for c in sums)).alias("end"), "n", "ms")
+    best = F.min(F.struct((F.col("start.score") - F.col("end.score")).alias("loss"), F.col("start.at").alias("from"), F.col("at").alias("to"),
+                          *((F.col(f"end.{c}") - F.col(f"start.{c}")).alias(c) for c in sums[1:])))
+    found = rows.groupBy("label").agg(best.alias("best"), F.sum("n").alias("n"), F.sum("ms").alias("ms")).where("best.loss < 0")
+    others = F.nullif(F.col("n") - F.col("best.n"), F.lit(0))
+    return found.select("label", F.timestamp_micros("best.from").alias("from_ts"), F.timestamp_micros("best.to").alias("to_ts"), F.col("best.n").alias("n_steps"),
+                        F.col("best.n_slow").alias("n_slow"), (F.col("best.ms") / F.col("best.n") / 1000).alias("avg_s"),
+                        ((F.col("ms") - F.col("best.ms")) / others / 1000).alias("avg_other_s"))

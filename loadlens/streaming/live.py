@@ -31,7 +31,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadlens.functions import ratio_half_up
-from loadlens.model import STEP_SCHEMA, TX_SCHEMA
+from loadlens.model import REQUESTS_SCHEMA, STEP_SCHEMA, TX_SCHEMA
+from loadlens.operators import relations as rel
+from loadlens.operators import stats
 from loadlens.operators.percentiles import DEFAULT_PCTS, _prefix_counts
 from loadlens.plans.timeline import truncate_utc
 from loadlens.sources.store import LOG_SCHEMA, read_parquet_or_empty
@@ -234,3 +236,43 @@ def step_stats_result(spark: SparkSession, dirs: StreamDirs) -> DataFrame:
         F.round(F.col("_std") / F.lit(1000.0), 1).alias("std_s"),
         ratio_half_up("_bsum", "_bn", 1).alias("avg_bytes"),
     )
+
+
+# --- API breakdown --------------------------------------------------------------------------
+
+API_REQUEST_SCHEMA = "label string, step int, path string, time_active bigint, bytes bigint"
+API_SUMS_SCHEMA = ("label string, path string, first_step int, _sum bigint, _n bigint, _min bigint, _max bigint, _std double, "
+                   "_bsum bigint, _bn bigint")
+
+
+def api_requests_stream(tx: DataFrame, step: DataFrame, requests: DataFrame, prefix: str = "/app/api",
+                        ordinals=(1, 2, 3, 4, 5)) -> DataFrame:
+    """API requests of early steps of successful transactions, each emitted once its step and transaction are there.
+
+    Only rows that can still count are kept as state: the filters come before the joins.
+    """
+    steps = rel.step_range_filter(step.select("tx_id", "step_id", "step", "label"), ordinals).dropDuplicates(["tx_id", "step_id"])
+    ok = rel.successful_tx(tx).select("tx_id").dropDuplicates(["tx_id"])
+    calls = rel.path_prefix_filter(requests.select("tx_id", "step_id", "path", "time_active", "bytes"), prefix)
+    return calls.join(steps, ["tx_id", "step_id"]).join(ok, "tx_id").select("label", "step", "path", "time_active", "bytes")
+
+
+def run_api_breakdown(spark: SparkSession, tx_path: str, step_path: str, requests_path: str, dirs: StreamDirs,
+                      max_files: int | None = None, once: bool = True):
+    """Two chained queries: matched API requests to a file sink, then their sums per label and path."""
+    matched = api_requests_stream(stream_table(spark, tx_path, TX_SCHEMA, max_files), stream_table(spark, step_path, STEP_SCHEMA, max_files),
+                                  stream_table(spark, requests_path, REQUESTS_SCHEMA, max_files))
+    sink = dirs.table("api_requests")
+    first = matched.writeStream.format("parquet").option("path", sink).option("checkpointLocation", dirs.checkpoint("api_requests"))
+    q1 = (first.trigger(availableNow=True) if once else first.trigger(processingTime="10 seconds")).start()
+    if once:
+        _finish(q1)
+    second = stats.api_sums(spark.readStream.schema(API_REQUEST_SCHEMA).parquet(sink))
+    q2 = _run_complete(second, dirs.table("api_sums"), dirs.checkpoint("api_sums"), once)
+    if once:
+        _finish(q2)
+    return q1, q2
+
+
+def api_breakdown_result(spark: SparkSession, dirs: StreamDirs) -> DataFrame:
+    return stats.api_figures(latest_version(spark, dirs.table("api_sums"), API_SUMS_SCHEMA)).drop("first_step")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from loadlens.model import Run
 from loadlens.operators import stats
 from loadlens.plans import reports, timeline
 from loadlens.streaming import dump_stream, live
@@ -95,3 +96,23 @@ def test_dump_stream_survives_restart(spark, scratch, data_root):
     rejects = dump_stream.dump_rejects_result(spark, dirs)
     assert as_set(rejects, ["file_name", "line_no", "reason"]) == as_set(
         batch.rejects, ["file_name", "line_no", "reason"])
+
+
+def test_api_breakdown_counts_late_rows_and_survives_restart(spark, scratch, data_root):
+    import os
+
+    tables = {t: spark.read.parquet(f"{data_root}/sf0.001/{t}.parquet") for t in ("tx", "step", "requests")}
+    paths = {}
+    for name, df in tables.items():
+        split_into_files(df, f"{scratch}/{name}_parts", 3)
+        paths[name] = f"{scratch}/{name}_in"
+        os.makedirs(paths[name])
+    dirs = live.StreamDirs(f"{scratch}/work")
+    # Requests come first, their steps and transactions after the restart, and the other way round.
+    for arrived in ({"tx": 1, "step": 2, "requests": 3}, {"tx": 3, "step": 3, "requests": 3}):
+        for name, parts in arrived.items():
+            stage(f"{scratch}/{name}_parts", paths[name], parts)
+        live.run_api_breakdown(spark, paths["tx"], paths["step"], paths["requests"], dirs, max_files=1)
+    run = Run(scripts=None, tx=tables["tx"], step=tables["step"], requests=tables["requests"])
+    result = live.api_breakdown_result(spark, dirs)
+    assert as_set(result, result.columns) == as_set(reports.api_breakdown(run), result.columns)
