@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from loadlens.model import read_table
 from loadlens.operators import relations as rel
 from loadlens.operators.percentiles import step_percentiles
-from loadlens.plans import diagnosis, reports
+from loadlens.plans import diagnosis, failures, reports
 from loadlens.session import new_work_dir
-from loadlens.sources import dump, store
+from loadlens.sources import dump, histograms, store
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,14 +81,31 @@ def dump_overall_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.overall_stats(run)
 
 
-def run_change_points(spark: SparkSession, folder: str) -> DataFrame:
-    """Load an archive of runs once, and find the run since which each step is slower or faster."""
+def _stored_archive(spark: SparkSession, folder: str) -> str:
+    """Load every run of the archive once into a fresh store; return its folder."""
     target = new_work_dir(spark, "run_archive")
     store.ingest_once(spark, read_table(spark, folder, "dump_archive").select("file_name", "line_no", "text"), target)
-    run = store.stored_run(spark, target)
+    return target
+
+
+def run_change_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Load an archive of runs once, and find the run since which each step is slower or faster."""
+    run = store.stored_run(spark, _stored_archive(spark, folder))
     return diagnosis.change_points(diagnosis.run_means(run.step, run.tx))
 
 
+def error_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Load an archive of runs once, and find the runs that brought each error message in and saw it last."""
+    return failures.error_history(store.read_store_table(spark, _stored_archive(spark, folder), "tx"))
+
+
+def percentiles_over_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Load an archive of runs once, add each run's histogram, and return the percentiles over all runs."""
+    target = _stored_archive(spark, folder)
+    histograms.add_histograms(spark, target)
+    return histograms.percentiles_over_runs(spark, target)
+
+
 def run_results_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge every run's overall report into one results table, then merge the first run again.
 

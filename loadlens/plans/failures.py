@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadlens.operators import relations as rel
@@ -68,3 +68,23 @@ def failing_step_sequences(step: DataFrame, tx: DataFrame, least_percent: int =
     counts = anywhere.groupBy("sequence", "n_failed_here").agg(
         F.sum(F.when(F.col("success") == 0, F.col("n")).otherwise(0)).alias("n_failed"), F.sum(F.when(F.col("success") == 1, F.col("n")).otherwise(0)).alias("n_success"))
     return counts.select("sequence", "n_failed_here", "n_failed", "n_success", (F.col("n_failed_here") / (F.col("n_failed") + F.col("n_success"))).alias("fail_rate"))
+
+
+def error_history(tx: DataFrame) -> DataFrame:
+    """Per script and error message, the first and last run that had it, over transactions of many runs (column ``run_name``).
+
+    Runs are ordered by their first transaction, then by name; runs without any time are left out. ``n_runs_before`` and
+    ``n_runs_after`` count the script's runs outside that span, so a message with runs after it is gone. Windows hold one row per run, not transactions.
+    """
+    txs = rel.unique_tx(tx.select("run_name", "tx_id", "script_id", "err_msg", "start_ts"), ("run_name",))
+    began = txs.groupBy("run_name").agg(F.min("start_ts").alias("began")).where("began IS NOT NULL")
+    counts = stored(txs.groupBy("run_name", "script_id", "err_msg").agg(F.count(F.lit(1)).alias("n")).join(began, "run_name"), "run-errors")
+    script = Window.partitionBy("script_id")
+    runs = counts.select("script_id", "run_name", "began").distinct().select(
+        "script_id", "run_name", F.row_number().over(script.orderBy("began", "run_name")).alias("at"), F.count(F.lit(1)).over(script).alias("runs"))
+    rows = rel.join_null_safe(counts.where("err_msg IS NOT NULL"), runs, ["script_id", "run_name"])
+    found = rows.groupBy("script_id", "err_msg").agg(
+        F.min(F.struct("at", "run_name")).alias("first"), F.max(F.struct("at", "run_name")).alias("last"), F.count(F.lit(1)).alias("n_runs"),
+        F.sum("n").alias("n_tx"), F.max("runs").alias("runs"))
+    return found.select("script_id", "err_msg", F.col("first.run_name").alias("first_run"), F.col("last.run_name").alias("last_run"), "n_runs", "n_tx",
+                        (F.col("first.at") - 1).cast("long").alias("n_runs_before"), (F.col("runs") - F.col("last.at")).alias("n_runs_after"))

@@ -4,7 +4,9 @@ Run store layout (``<store>``):
 
 * ``<table>.parquet/run_name=<run>/`` for ``scripts``, ``tx``, ``step`` and
   ``object``, written with dynamic partition overwrite, so writing a run
-  replaces exactly that run's partition and leaves other runs alone;
+  replaces exactly that run's partition and leaves other runs alone. Rows keep
+  the name of their file: a table for which the run's file has no rows isn't
+  overwritten, and what an interrupted load of another file left there doesn't count;
 * ``rejects.parquet/run_name=<run>/``: tuples and statements of the run that did not load;
 * ``_runs.parquet``: the manifest, one row per completely stored run,
   appended only after all four tables of the run are written.
@@ -75,7 +77,7 @@ def ingest_once(spark: SparkSession, lines: DataFrame, store: str) -> DataFrame:
     parsed = parse_dump(pending_lines, staging=f"{store}/_staging/{uuid.uuid4().hex}")
     outputs = {t: parsed.rows(t) for t in DUMP_TABLES} | {"rejects": parsed.rejects}
     for table, found in outputs.items():
-        rows = found.join(pending, on="file_name", how="inner").drop("file_name")
+        rows = found.join(pending, on="file_name", how="inner")
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("run_name").parquet(f"{store}/{table}.parquet"))
     pending.select("run_name", "file_name").write.mode("append").parquet(f"{store}/_runs.parquet")
@@ -84,9 +86,9 @@ def ingest_once(spark: SparkSession, lines: DataFrame, store: str) -> DataFrame:
 
 def read_store_table(spark: SparkSession, store: str, table: str) -> DataFrame:
     """A stored table of every completely stored run, with ``run_name``."""
-    schema = ", ".join([f"{c} {t.simpleString()}" for c, t in DUMP_TABLES[table]] + ["run_name string"])
+    schema = ", ".join([f"{c} {t.simpleString()}" for c, t in DUMP_TABLES[table]] + ["file_name string", "run_name string"])
     df = read_parquet_or_empty(spark, f"{store}/{table}.parquet", schema)
-    return df.join(stored_runs(spark, store).select("run_name"), on="run_name", how="left_semi")
+    return df.join(stored_runs(spark, store), on=["run_name", "file_name"], how="left_semi").drop("file_name")
 
 
 def store_counts(spark: SparkSession, store: str) -> DataFrame:

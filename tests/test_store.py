@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from loadlens.sources import dump, store
+from loadlens.operators import relations as rel
+from loadlens.operators.percentiles import step_percentiles
+from loadlens.plans import failures
+from loadlens.sources import dump, histograms, store
 
 CREATE_SCRIPTS = ["CREATE TABLE `scripts` (", "  `script_id` bigint NOT NULL,", "  `title` varchar(255),",
                   "  `script_name` varchar(255),", "  PRIMARY KEY (`script_id`)", ");"]
@@ -59,3 +62,32 @@ def test_results_upsert_replaces_deletes_and_is_idempotent(spark, scratch):
     assert sorted(tuple(r) for r in again.select("run_name", "label", "n").collect()) == [("a", "x", 3), ("b", "x", 5)]
     gone = store.merge_run_results(spark, table, spark.createDataFrame([], schema), runs("b"))
     assert [tuple(r) for r in gone.select("run_name", "label", "n").collect()] == [("a", "x", 3)]
+
+
+def test_rows_of_an_interrupted_load_of_another_file_do_not_count(spark, scratch):
+    # The first load took c.SQL and stopped before the run was complete; then only c.sql, which has no steps, is there.
+    target = f"{scratch}/store"
+    left_over = dump.parse_dump(lines_of(spark, {"c.SQL": dump_file([1, 2])})).rows("step").withColumn("run_name", F.lit("c"))
+    left_over.write.partitionBy("run_name").parquet(f"{target}/step.parquet")
+    found = counts(store.ingest_once(spark, lines_of(spark, {"c.sql": dump_file([1, 2, 3])[:-1]}), target))
+    assert found["c", "tx"] == 3 and found["c", "step"] == 0
+
+
+def test_percentiles_over_runs_add_each_run_once(spark, scratch):
+    target = f"{scratch}/store"
+    files = {"a.sql": dump_file(range(1, 40)), "b.sql": dump_file(range(20, 90)), "c.sql": dump_file([5])}
+    for arrived in (["b.sql"], ["b.sql", "a.sql"], ["c.sql", "a.sql"]):
+        store.ingest_once(spark, lines_of(spark, {name: files[name] for name in arrived}), target)
+        histograms.add_histograms(spark, target)
+    found = histograms.percentiles_over_runs(spark, target).first()
+    steps = rel.unique_steps(store.read_store_table(spark, target, "step"), ("run_name",))
+    assert tuple(found) == ("login", 3, 110, *step_percentiles(steps).first()[1:])
+
+
+def test_error_history(spark):
+    day = "2026-03-0{} 10:00:00".format
+    rows = [("3", 1, 7, "timeout", day(1)), ("3", 1, 7, "timeout", day(1)), ("3", 2, 7, None, day(1)), ("1", 1, 7, None, day(2)), ("2", 1, 7, "timeout", day(3)),
+            ("2", 2, 7, "timeout", day(3)), ("2", 3, None, "", day(3)), ("4", 1, 7, "other", day(4)), ("5", 1, 7, "timeout", None), ("6", 1, 8, None, day(5))]
+    tx = spark.createDataFrame(rows, "run_name string, tx_id long, script_id long, err_msg string, start_ts string").withColumn("start_ts", F.to_timestamp("start_ts"))
+    assert {tuple(r) for r in failures.error_history(tx).collect()} == {
+        (7, "timeout", "3", "2", 2, 3, 0, 1), (None, "", "2", "2", 1, 1, 0, 0), (7, "other", "4", "4", 1, 1, 3, 0)}
