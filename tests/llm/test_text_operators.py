@@ -349,3 +349,11 @@ def test_empty_tables_and_all_stages(spark, docs, empty, tmp_path):
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(1, "what is it. that is it")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() > 40
+
+
+def test_toxicity_of_odd_rows_and_without_labels(spark, docs, rows, empty):
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)] + [(None, 1), (3, None), (99_999, 1)], "doc_id long, toxic int")
+    for found in (toxicity.score_toxicity(docs, labels), toxicity.score_toxicity(docs, labels.limit(0))):
+        scores = {r.doc_id: r.score for r in found.collect()}
+        assert len(scores) == len(rows) and all(0 <= x <= 1 for x in scores.values())
+    assert toxicity.score_toxicity(empty, labels).count() == 0
