@@ -31,7 +31,10 @@ def expected(rows):
 
 def test_groups_equal_all_pairs(spark, monkeypatch):
     r = random.Random(8)
-    word = lambda: "".join(r.choices("abcdefgh", k=r.randint(1, 4)))
+
+    def word():
+        return "".join(r.choices("abcdefgh", k=r.randint(1, 4)))
+
     texts = [" ".join(word() for _ in range(r.choice([3, 6, 11, 40, 200]))) for _ in range(50)]
     for base in texts[:40]:
         for edits in (0, 1, 1, 2, 5, 9, 14, 20):
