@@ -60,7 +60,10 @@ def test_path_templates(run, most):
 def test_request_critical_path(run):
     frames, tx, step, requests = run
     calls, total, waited, chosen = defaultdict(set), Counter(), Counter(), Counter()
-    micros = lambda t: round(t.timestamp() * 1e6)
+
+    def micros(t):
+        return round(t.timestamp() * 1e6)
+
     for r in requests:
         if r.start_ts and (r.time_active or 0) > 0:
             calls[r.tx_id, r.step_id].add((micros(r.start_ts), micros(r.start_ts) + r.time_active * 1000, r.path))
