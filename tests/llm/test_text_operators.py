@@ -318,14 +318,64 @@ def test_passages_shared_with_edits(spark, empty):
 def test_chain_is_the_best_of_all_chains():
     r = random.Random(8)
     for _ in range(40):
-        x, y = (np.array([r.randint(0, 15) for _ in range(7)]) for _ in range(2))
-        best = 0.0
-        for n in range(1, 8):
-            for c in itertools.permutations(range(7), n) if n < 4 else itertools.combinations(np.lexsort((y, x)).tolist(), n):
-                if all(x[b] > x[a] and y[b] > y[a] for a, b in zip(c, c[1:])):
-                    best = max(best, n * repeated_passages.SEED_WORDS - repeated_passages.WORD_COST * (x[c[-1]] - x[c[0]] + y[c[-1]] - y[c[0]]))
-        c = repeated_passages.chain(x, y)[0]
-        assert best == pytest.approx(len(c) * repeated_passages.SEED_WORDS - repeated_passages.WORD_COST * (x[c[-1]] - x[c[0]] + y[c[-1]] - y[c[0]]))
+        x, y, size = (np.array([r.randint(low, high) for _ in range(7)]) for low, high in ((0, 15), (0, 15), (6, 9)))
+
+        def score(c):
+            skipped = sum(x[b] - x[a] + y[b] - y[a] - 2 * (size[a] - repeated_passages.SEED_WORDS) for a, b in zip(c, c[1:]))
+            return sum(size[i] for i in c) - repeated_passages.WORD_COST * skipped
+
+        order = np.lexsort((y, x)).tolist()
+        rising = [c for n in range(1, 8) for c in itertools.combinations(order, n) if all(x[b] > x[a] and y[b] > y[a] for a, b in zip(c, c[1:]))]
+        assert score(repeated_passages.chain(x, y, size)[0]) == pytest.approx(max(map(score, rising)))
+
+
+def test_stretches_are_the_best_ones_taken_one_after_another():
+    r, cost = random.Random(9), 1.37
+
+    def best_first(equal, start, end):
+        """The best stretch of equal[start:end], then those to its left and right."""
+        total = np.concatenate(([0.0], np.cumsum(np.where(equal, 1.0, -cost))))
+        pairs = [(total[b] - total[a], a, b) for a in range(start, end) for b in range(a + 1, end + 1)]
+        if not pairs or max(pairs)[0] <= 0:
+            return []
+        top = max(p[0] for p in pairs)
+        _, a, b = max((p for p in pairs if p[0] > top - 1e-9), key=lambda p: p[1])
+        return [*best_first(equal, start, a), (a, b), *best_first(equal, b, end)]
+
+    for _ in range(60):
+        equal = np.array([r.random() < 0.6 for _ in range(r.randint(0, 24))], bool)
+        assert repeated_passages.stretches(equal, cost) == best_first(equal, 0, len(equal))
+
+
+def test_edited_passages_of_all_lengths_are_found(spark):
+    """Each passage stands in two texts, once with some of its words replaced. Common phrases stand in many texts."""
+    r = random.Random(10)
+    vocabulary = ["".join(r.choices("abcdefghijklmnop", k=6)) for _ in range(3000)]
+    phrases = [r.choices(vocabulary, k=8) for _ in range(20)]
+
+    def filler():
+        return [w for _ in range(4) for w in [*r.choices(vocabulary, k=r.randint(5, 30)), *r.choice(phrases)]]
+
+    rows, planted = [], {}
+    for kind in ((55, 0), (60, 20), (60, 12), (80, 12), (120, 12), (120, 20)):
+        for _ in range(40):
+            passage = r.choices(vocabulary, k=kind[0])
+            edited = list(passage)
+            for i in r.sample(range(kind[0]), kind[0] // kind[1] if kind[1] else 0):
+                edited[i] = "replaced"
+            for words in (passage, edited):
+                before = filler()
+                planted[len(rows)] = kind, len(before), len(before) + kind[0]
+                rows.append((len(rows), " ".join([*before, *words, *filler()])))
+    clean = len(rows)
+    rows += [(clean + i, " ".join([*filler(), *filler()])) for i in range(100)]
+    found = repeated_passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    caught = {}
+    for x in found:
+        assert x.doc_id < clean and x.other_doc_id == x.doc_id ^ 1 and x.n_matched >= 50
+        kind, start, end = planted[x.doc_id]
+        caught[kind] = caught.get(kind, 0) + (min(end, x.end) - max(start, x.start) >= 0.8 * (end - start))
+    assert len(caught) == 6 and min(caught.values()) >= 0.9 * 80, caught
 
 
 def test_toxicity_on_held_out_texts():
