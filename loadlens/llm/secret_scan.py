@@ -4,12 +4,14 @@ Known shapes are assignments to names such as ``password``, access key ids and l
 
 Every other run of 20 or more key characters (A-Z, a-z, 0-9, ``+/_=-``) takes a battery of randomness tests in the
 encoding it seems to have (hexadecimal, base32 or base64): a chi-squared test of
-an even use of the alphabet, a runs test, and a test of serial correlation. Fisher's method joins their p-values.
+an even use of the alphabet, a runs test, and a test of serial correlation. The smallest p-value counts, each divided by the test's
+weight, as three tests have three chances to fail. Evenness has the largest weight, as it tells names from keys best.
 
-The length matters: short strings of language can look random. So for each band of lengths, all plain
-text of the table, without these runs, is cut into strings of the band's least length, which take the same tests.
-A run is random if no more than ``false_share`` of these strings look as random as it does. How many
-runs there are has no influence on this.
+The length matters: short names can look random. So for each band of lengths, all plain text of the table, without these runs,
+is written as names (``LikeThis``, the form that looks most random) and cut into strings of the band's least length, which take the same tests.
+The share of them that look as random as a run is the run's p-value against plain text. A step-up rule over all runs of the band
+(Benjamini and Hochberg) then sets the threshold, so that at most about ``false_share`` of the reported runs are plain text. Runs that fail the
+tests at 1 in 1,000 are never reported.
 
 NULL and empty texts have no secrets. Positions are code points, ends exclusive.
 """
@@ -34,9 +36,9 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]+")
 KINDS = ("assign", "access", "hex", "random")
 SHORTEST = 20
-BANDS = (20, 32, 48, 80)
-LEVELS = 200
-USUAL_LEVELS = 20  # p-values over 0.01, for lengths that the table has no plain text for
+BANDS = (20, 24, 28, 32, 48)
+WEIGHTS = (0.8, 0.1, 0.1)  # of evenness, runs and serial correlation
+LEVELS = 30  # p-values over 0.001
 SECRETS = "secrets array<struct<kind: string, start: long, end: long>>"
 _KEY = np.array([chr(b).isalnum() and b < 128 or chr(b) in "+/_=-" for b in range(256)])
 
@@ -90,8 +92,7 @@ def _battery(x: np.ndarray, lengths: np.ndarray, n: np.ndarray, size: int) -> np
     centred = x - (size - 1) / 2
     follow = np.add.reduceat(np.where(inner, centred * np.concatenate((centred[:1], centred[:-1])), 0.0), first)
     serial = _erfc(np.abs(follow) / (np.sqrt(n - 1) * (size**2 - 1) / 12) / math.sqrt(2))
-    half = -np.log(np.clip([even, runs_p, serial], 1e-300, 1)).sum(0)
-    return np.exp(-half) * (1 + half + half**2 / 2)
+    return np.minimum(1, np.min([p / weight for p, weight in zip((even, runs_p, serial), WEIGHTS)], 0))
 
 
 def _chunks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -115,34 +116,52 @@ def _candidates(column: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
 
 
 def _level(p: np.ndarray) -> np.ndarray:
-    """Steps of a tenth of a power of ten; 0 is the most random."""
-    return np.minimum(-10 * np.log10(np.maximum(p, 1e-300)), LEVELS - 1).astype(np.int64)
+    """Steps of a tenth of a power of ten; 0 is the most random, and ``LEVELS`` stands for all that aren't random."""
+    return np.minimum(-10 * np.log10(np.maximum(p, 1e-300)), LEVELS).astype(np.int64)
+
+
+def _as_names(part: np.ndarray, plain: np.ndarray) -> np.ndarray:
+    """``part`` with a capital at the start of each run of plain characters."""
+    first = plain & ~np.concatenate(([False], plain))[:-1]
+    return np.where(first & (part >= 97) & (part <= 122), part - 32, part).astype(np.uint8)
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many strings of each band have each level: the runs themselves (``plain`` is 0), and plain text written as names (1)."""
     for batch in batches:
-        total = np.zeros((len(BANDS), LEVELS), np.int64)
+        total = np.zeros((2, len(BANDS), LEVELS + 1), np.int64)
         for _, part, offsets, starts, lengths in _chunks(batch.column(0)):
+            np.add.at(total[0], (np.searchsorted(BANDS, lengths, "right") - 1, _level(randomness(part, starts, lengths))), 1)
             plain = _KEY[part]
             plain[np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())] = False
-            letters, bounds = part[plain], np.concatenate(([0], np.cumsum(plain)))[offsets]
+            letters, bounds = _as_names(part, plain)[plain], np.concatenate(([0], np.cumsum(plain)))[offsets]
             for band, length in enumerate(BANDS):
                 # Strings stay inside one text, so that the counts don't depend on how the table is divided.
                 each = np.diff(bounds) // length
                 begin = np.repeat(bounds[:-1] - length * (np.cumsum(each) - each), each) + length * np.arange(each.sum())
-                total[band] += np.bincount(_level(randomness(letters, begin, np.full(len(begin), length))), minlength=LEVELS)
-        band, level = np.nonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (band, level, total[band, level])], ["band", "level", "n"])
+                total[1, band] += np.bincount(_level(randomness(letters, begin, np.full(len(begin), length))), minlength=LEVELS + 1)
+        plain, band, level = np.nonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (plain, band, level, total[plain, band, level])], ["plain", "band", "level", "n"])
+
+
+def step_up(found: np.ndarray, plain: np.ndarray, false_share: float) -> int:
+    """How many levels count as random, given the runs and the strings of plain text of each level.
+
+    It is the largest number for which the plain text expected among all runs is at most ``false_share`` of the runs reported.
+    """
+    share = np.cumsum(plain)[:LEVELS] / max(plain.sum(), 1)
+    fits = np.flatnonzero(found.sum() * share <= false_share * np.cumsum(found)[:LEVELS])
+    return int(fits[-1]) + 1 if len(fits) else 0
 
 
 def random_levels(docs: DataFrame, text: str = "text", false_share: float = 0.01) -> list[int]:
     """For each band of lengths, the number of levels that count as random."""
     texts = docs.select(F.col(text).cast("string").alias("text"))
-    rows = texts.mapInArrow(_counts, "band long, level long, n long").groupBy("band", "level").agg(F.sum("n")).collect()
-    plain = np.zeros((len(BANDS), LEVELS), np.int64)
-    for band, level, n in rows:
-        plain[band, level] = n
-    return [int((np.cumsum(x) <= false_share * x.sum()).sum()) if x.any() else USUAL_LEVELS for x in plain]
+    rows = texts.mapInArrow(_counts, "plain long, band long, level long, n long").groupBy("plain", "band", "level").agg(F.sum("n")).collect()
+    total = np.zeros((2, len(BANDS), LEVELS + 1), np.int64)
+    for plain, band, level, n in rows:
+        total[plain, band, level] = n
+    return [step_up(total[0, band], total[1, band], false_share) for band in range(len(BANDS))]
 
 
 def known_secrets(text: str) -> list[tuple[int, int, int]]:

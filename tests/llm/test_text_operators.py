@@ -149,6 +149,34 @@ def test_secrets(spark, docs):
     assert masked[0] == "é [assign]' and token=ab and [access] [hex]"
 
 
+def test_names_are_not_random_and_keys_are(spark):
+    """Names made of plain words in three forms, next to made-up credentials; once with a vocabulary of 30 words only."""
+    r = random.Random(13)
+    for vocabulary in (sorted({prose(r, 1) for _ in range(900)}), sorted({prose(r, 1) for _ in range(40)})[:30]):
+        texts, kinds = [" ".join(r.choices(vocabulary, k=200)) for _ in range(300)], ["plain"] * 300
+        for i in range(1200):
+            name = r.choices(vocabulary, k=8)
+            kind = ("camel", "slug", "path", "key")[i % 4]
+            key = "".join(r.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", k=r.randint(24, 64)))
+            texts.append(" ".join([*r.choices(vocabulary, k=5), {"camel": "".join(map(str.capitalize, name)), "slug": "-".join(name), "path": "/".join(name), "key": key}[kind]]))
+            kinds.append(kind)
+        found = secret_scan.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).where("size(secrets) > 0").collect()
+        flagged = {k: sum(kinds[x.doc_id] == k for x in found) for k in set(kinds)}
+        assert flagged["key"] >= 0.95 * 300 and max(flagged[k] for k in ("plain", "camel", "slug", "path")) <= 3, flagged
+
+
+def test_step_up_rule_equals_its_definition():
+    r = np.random.default_rng(3)
+    for _ in range(50):
+        found, plain = r.integers(0, 9, secret_scan.LEVELS + 1), r.integers(0, 40, secret_scan.LEVELS + 1) ** 2
+        plain[: r.integers(0, 12)] //= 400
+        want = 0
+        for levels in range(1, secret_scan.LEVELS + 1):
+            if found.sum() * plain[:levels].sum() / plain.sum() <= 0.1 * found[:levels].sum():
+                want = levels
+        assert secret_scan.step_up(found, plain, 0.1) == want
+
+
 def test_few_and_many_random_strings_are_found(spark):
     r = random.Random(12)
 
