@@ -1,12 +1,12 @@
 """Replace personal data by surrogates of the same form.
 
-Email addresses, phone numbers, IP addresses, card numbers and names are found: names after a title, known given names
-with a surname, and every other mention of these names in the same text. Each is
-replaced through a keyed permutation of all strings of its form: letters stay letters of their
+Email addresses, phone numbers, IP addresses, card numbers and names are found. Names are capitalised words in a row that
+hold a common given name or surname, follow a title, or stand where people are named ("my name is ...", "... said"), and every other mention of
+these words in the same text. Each is replaced through a keyed permutation of all strings of its form: letters stay letters of their
 script and case, vowels stay vowels, digits stay digits, punctuation stays. A known given name becomes another one of its gender.
 
 Being a permutation, it gives one person's data the same surrogate in every document and
-different data different ones, with no table of replacements. Surrogates of one form can't be taken by another. After each
+different data different ones, with no table of replacements. Phone numbers are the same if their digits are, however they are spaced. Surrogates of one form can't be taken by another. After each
 replacement a check repeats the permutation while the result is not of the same kind (a
 card number with or without a valid check digit). The permutation runs through all strings of a form in one
 cycle, so none is its own surrogate.
@@ -29,30 +29,56 @@ from pyspark.sql import DataFrame
 
 from loadlens.llm.arrow import add_columns, text_column
 
-# Common given names by gender; a name is replaced by another of its list.
+# Common given names of men, of women, and of both; a name is replaced by another of its list.
 GIVEN_NAMES = (
-    "James John Robert Michael William David Thomas Daniel Paul Mark Peter Hans Jean Pierre Carlos Juan Luis Miguel Ivan Ahmed",
-    "Mary Patricia Linda Barbara Elizabeth Susan Sarah Anna Maria Laura Emma Julia Claire Sophie Carmen Ana Lucia Elena Olga Fatima",
+    """James John Robert Michael William David Thomas Daniel Paul Mark Peter Hans Jean Pierre Carlos Juan Luis Miguel Ivan Ahmed Oliver Noah Liam Lucas Ethan Andrew Joseph
+    Matthew Kevin Brian George Richard Mohammed Omar Ali Hassan Raj Arjun Rahul Amit Hiroshi Kenji Takashi Dmitri Sergei Pavel Piotr Marco Giovanni Lars Erik Kwame""",
+    """Mary Patricia Linda Barbara Elizabeth Susan Sarah Anna Maria Laura Emma Julia Claire Sophie Carmen Ana Lucia Elena Olga Fatima Olivia Isabella Amelia Emily Jennifer
+    Jessica Karen Nancy Lisa Margaret Helen Rachel Rebecca Hannah Priya Anjali Deepa Aisha Zainab Mei Yuki Natalia Svetlana Katarzyna Giulia Chiara Ingrid Astrid Ngozi Chloe""",
+    "Wei Alex Sam Jamie Casey Sasha Yan Noor",
 )
+# Common surnames that aren't words of their own.
+SURNAMES = """Smith Johnson Williams Jones Miller Davis Wilson Anderson Garcia Martinez Rodriguez Lopez Gonzalez Hernandez Perez Sanchez Müller Schmidt Schneider Fischer Weber
+Hoffmann Dubois Durand Lefebvre Moreau Rossi Ferrari Russo Bianchi Ivanov Ivanova Petrov Petrova Kowalski Nowak Jensen Nielsen Hansen Andersson Johansson Silva Santos Oliveira
+Pereira Kumar Singh Sharma Patel Gupta Khan Hussain Zhang Wang Liu Chen Yang Huang Nguyen Tran Tanaka Suzuki Sato Watanabe Kim Lee Okafor Mensah""".split()
 _NAMES = [n.split() for n in GIVEN_NAMES]
 # Alphabets whose letters replace each other.
 ALPHABETS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "áéíóúàèìòùâêîôûäëïöü", "çñß", "аеёиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ"]
 _CLASS = {c: (a, a.index(c)) for a in ALPHABETS for c in a}
 
 TITLES = "Mr Mrs Ms Dr Prof Herr Frau Monsieur Madame Señor Señora".split()
+# What comes right before or after a person's name.
+BEFORE = "name is|named|[Cc]ontact|[Ss]igned|[Ww]ritten by|Author|Dear|Hi|Hello|Regards|Sincerely"
+AFTER = "said|says|wrote|writes|asked|replied|told|explained|was born|lives in|works at|works for"
+_KEPT = {*TITLES, *re.findall(r"[A-Z]\w+", BEFORE), "Contact", "Signed", "Written"}
+# Capitalised words that are no part of a name: they begin sentences, or end the names of places and organisations.
+OTHER_WORDS = """The An In On At Of And Or But If When While After Before For From With By To As Is Was He She They We You It This That Here There Where Why How What Who
+Did Do Does Has Had Have Can Will Not No Our Your Their His Her My Its Call Ask Tell Meet See Both Sir Madam Customer Team Service Support Sales
+House Company Corporation Inc Ltd University Institute College School Bank Department Ministry Court Council Committee Street Road City County State States Times Post""".split()
 _UPPER = "".join(c for c in map(chr, range(0x530)) if c.isupper())
 # The rest of a name after its first letter, and further names, with initials and particles between them.
 _REST = rf"(?:\w+|['’][{_UPPER}]\w+)(?:['’-][{_UPPER}]\w+)*"
 _BETWEEN = rf"(?:(?:[{_UPPER}]\.|de|la|del|di|da|van|von|der|den) )*"
 _NEXT = rf" {_BETWEEN}[{_UPPER}]{_REST}"
-
+_ANY = rf"(?!{'|'.join(rf'{w}\b' for w in [*OTHER_WORDS, *TITLES])})[{_UPPER}]{_REST}"
+_FULL = rf"{_ANY} {_BETWEEN}{_ANY}"
+
+NAMES = [
+    rf"\b(?:{'|'.join(TITLES)})\.? {_BETWEEN}(?![a-z\d_])\w{_REST}(?:{_NEXT}){{0,2}}",
+    rf"\b(?:{'|'.join(n for names in _NAMES for n in names)})(?:{_NEXT}){{1,2}}",
+    rf"\b{_ANY} {_BETWEEN}(?:{'|'.join(SURNAMES)})\b",
+    rf"\b(?:{BEFORE})[,:]?\s{_FULL}",
+    rf"\b{_FULL} (?:{AFTER})\b",
+]
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)",
     "phone": r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)|\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<!\d)\d{3}-\d{3}-\d{4}(?!\d)",
     "card": r"(?<![\d.])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?!\d)",
-    "name": rf"\b(?:{'|'.join(TITLES)})\.? {_BETWEEN}(?![a-z\d_])\w{_REST}(?:{_NEXT}){{0,2}}|\b(?:{'|'.join(n for names in _NAMES for n in names)})(?:{_NEXT}){{1,2}}",
+    "name": "|".join(NAMES),
 }
+# Country codes have one digit (1 and 7), two or three.
+COUNTRY_CODE = re.compile("1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|.{1,3}")
 # Only the digits 0-9 count: others have no surrogates.
 ENTITY = re.compile("|".join((f"(?P<{k}>{v})" if k == "name" else f"(?P<{k}>(?a:{v}))").replace(r"\1", r"(?P=gap)").replace("([ -]?)", "(?P<gap>[ -]?)") for k, v in PATTERNS.items()))
 
@@ -64,7 +90,7 @@ def _looser(pattern: str) -> str:
 
 
 # One by one, as the search is much slower for all of them together.
-_WORTH_A_LOOK = [_looser(p) for p in PATTERNS.values()]
+_WORTH_A_LOOK = [_looser(p) for p in [*(v for k, v in PATTERNS.items() if k != "name"), *NAMES]]
 
 
 def _worth_a_look(column: pa.Array) -> np.ndarray:
@@ -143,14 +169,14 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
         valid = _valid_card(digits)
         return _refill(value, _checked(digits, lambda d: _permute_text(d, key, kind), lambda d: _valid_card(d) == valid))
     if kind == "phone":
-        country = re.match(r"\+(\d+)[ .(-]", value)
-        kept = country[1] if country else ""
-        return _refill(value, kept + _permute_text(digits[len(kept) :], key, kind + kept))
+        country = COUNTRY_CODE.match(digits)[0] if value.startswith("+") else ""
+        # The forms without a country code are North American.
+        return _refill(value, country + _permute_text(digits[len(country) :], key, kind + (country or "1")))
     if kind == "email":
         name, _, domain = value.partition("@")
         host, _, top = domain.rpartition(".")
         return f"{_permute_text(f'{name}@{host}', key, kind)}.{top}"
-    return " ".join(w if w.rstrip(".") in TITLES or w.islower() else _new_words(w, key) for w in value.split(" "))
+    return re.sub(r"\S+", lambda w: w[0] if w[0].rstrip(".,:") in _KEPT or w[0].islower() else _new_words(w[0], key), value)
 
 
 def _new_words(name: str, key: bytes) -> str:
@@ -170,7 +196,7 @@ def _new_name(name: str, key: bytes) -> str:
 
 def _mentions(names: list[str]) -> re.Pattern | None:
     """Finds the words of names, also in capitals, wherever they stand alone."""
-    found = {w for name in names for w in re.findall(r"[^\W\d_]{2,}", name) if w not in TITLES and not w.islower()}
+    found = {w for name in names for w in re.findall(r"[^\W\d_]{2,}", name) if w not in _KEPT and not w.islower()}
     found |= {w.upper() for w in found}
     return re.compile(rf"(?<!\w)(?:{'|'.join(sorted(found))})(?!\w)") if found else None
 

@@ -290,6 +290,38 @@ def test_names_without_title_and_later_mentions(spark):
     assert (again, capitals, first) == (f"{surname}'s", surname.upper(), given) and other.endswith(f"-{last}.")
 
 
+@pytest.mark.parametrize("text, names", [
+    # Made-up people.
+    ("Yesterday Wei Zhang came. Wei left early.", "Wei Zhang"), ("a letter to Priya Patel", "Priya Patel"), ("Olivia Brown", "Olivia Brown"),
+    ("The report by Tuomas Nguyen is late", "Tuomas Nguyen"), ("Hello, my name is Olena Kravets.", "Olena Kravets"), ("Regards,\nTuomas Virtanen", "Tuomas Virtanen"),
+    ("Then Oksana Melnyk said no", "Oksana Melnyk"), ("Dear Bogdan Melnyk, thanks", "Bogdan Melnyk"),
+])
+def test_names_by_shape_and_context(text, names):
+    new, n = surrogates.replace_entities(text, b"k")
+    assert n and not any(re.search(rf"\b{w}\b", new) for w in names.split())
+    kept = re.split("|".join(names.split()), text)
+    assert re.fullmatch(r"\w+".join(map(re.escape, kept)), new)
+    given, surname = names.split()
+    again = surrogates.replace_entities(f"Mr {given} {surname}", b"k")[0].split(" ", 1)[1]
+    assert again in new
+
+
+@pytest.mark.parametrize("text", [
+    "under the Apache License or the GNU General Public License", "The White House said so", "New York and United States", "Dear Customer Service", "The Smith family",
+    "Machine Learning works", "Contact Sales", "", "name is", "Regards, "])
+def test_other_capitalised_words_stay(text):
+    assert surrogates.replace_entities(text, b"k") == (text, 0)
+
+
+def test_phone_numbers_are_the_same_however_they_are_spaced():
+    # Made-up numbers.
+    for forms in (["+4512345678", "+45 12345678", "+45 12 34 56 78"], ["+1 212 555 0147", "+1 (212) 555-0147", "+12125550147"], ["+358 40 1234567", "+358401234567"]):
+        new = [surrogates.replace_entities(f"call {x} now", b"k") for x in forms]
+        assert all(n == 1 for _, n in new) and len({re.sub(r"\D", "", t) for t, _ in new}) == 1
+    full, short = (re.sub(r"\D", "", surrogates.replace_entities(x, b"k")[0]) for x in ("+1 212 555 0147", "(212) 555-0147"))
+    assert full == "1" + short
+
+
 def test_resampling_prefers_texts_like_the_target(spark):
     r = random.Random(4)
     rows = [(i, prose(r, 40) if i % 2 else " ".join(r.choice(["junk", "###", "buy"]) for _ in range(40))) for i in range(200)] + [(200, None), (201, "")]
