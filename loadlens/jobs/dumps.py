@@ -94,6 +94,12 @@ def run_change_points(spark: SparkSession, folder: str) -> DataFrame:
     return diagnosis.change_points(diagnosis.run_means(run.step, run.tx))
 
 
+def run_difference_confidence(spark: SparkSession, folder: str) -> DataFrame:
+    """Load an archive of runs once, and tell for each run and step whether its change since the run before is more than noise."""
+    run = store.stored_run(spark, _stored_archive(spark, folder))
+    return diagnosis.run_differences(run.step, run.tx)
+
+
 def error_history(spark: SparkSession, folder: str) -> DataFrame:
     """Load an archive of runs once, and find the runs that brought each error message in and saw it last."""
     return failures.error_history(store.read_store_table(spark, _stored_archive(spark, folder), "tx"))

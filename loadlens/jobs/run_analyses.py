@@ -70,6 +70,11 @@ def load_response_curve(spark: SparkSession, folder: str) -> DataFrame:
     return diagnosis.load_response_curve(run.step, run.tx)
 
 
+def script_interference(spark: SparkSession, folder: str) -> DataFrame:
+    run = read_run(spark, folder, ("tx", "step"))
+    return diagnosis.script_interference(run.step, run.tx)
+
+
 def step_request_coverage(spark: SparkSession, folder: str) -> DataFrame:
     run = read_run(spark, folder, ("tx", "step", "requests"))
     return diagnosis.step_request_coverage(run.step, run.tx, run.requests)

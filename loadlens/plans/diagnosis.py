@@ -1,9 +1,14 @@
 """Where and when an application fails or slows down: the step at which transactions
-fail, latency by load, time spent waiting for requests, and the build that changed a step.
+fail, latency by load, scripts that slow each other down, time spent waiting for requests, the
+build that changed a step, and whether a change from one run to the next is more than noise.
 """
 
 from __future__ import annotations
 
+import zlib
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,6 +53,13 @@ def _end(start: str, ms: str) -> Column:
     return F.unix_micros(start) + F.greatest(F.coalesce(F.col(ms), F.lit(0)), F.lit(0)) * 1000
 
 
+def _flights(steps: DataFrame, txs: DataFrame) -> DataFrame:
+    """``txs`` with the microseconds ``start`` and ``end`` between which each was in flight: until the latest end of its steps."""
+    ends = steps.groupBy("tx_id").agg(F.max(_end("start_ts", "time_active")).alias("last"))
+    return txs.where("start_ts IS NOT NULL").join(ends, "tx_id", "left").withColumns(
+        {"start": F.unix_micros("start_ts"), "end": F.greatest(F.unix_micros("start_ts"), "last")})
+
+
 def load_response_curve(step: DataFrame, tx: DataFrame) -> DataFrame:
     """Step duration and failures by the number of transactions in flight when the step started.
 
@@ -57,9 +69,7 @@ def load_response_curve(step: DataFrame, tx: DataFrame) -> DataFrame:
     """
     steps = rel.unique_steps(step.select("tx_id", "step_id", "label", "time_active", "start_ts"))
     txs = rel.unique_tx(tx.select("tx_id", "success", "start_ts"))
-    ends = steps.groupBy("tx_id").agg(F.max(_end("start_ts", "time_active")).alias("last"))
-    flights = txs.where("start_ts IS NOT NULL").join(ends, "tx_id", "left").select(
-        F.unix_micros("start_ts").alias("start"), F.greatest(F.unix_micros("start_ts"), "last").alias("end"))
+    flights = _flights(steps, txs)
     # Both instants belong to a flight: at one time, starts come before steps and steps before ends.
     changes = flights.select(F.explode(F.array(
         F.struct(F.col("start").alias("at"), F.lit(0).alias("turn"), F.lit(1).alias("change")),
@@ -86,6 +96,59 @@ def load_response_curve(step: DataFrame, tx: DataFrame) -> DataFrame:
         *keys, F.col("n").alias("n_steps"), "n_failed", "avg_s", (F.col("p90") / 1000).alias("p90_s"))
 
 
+def _in_flight(flights: DataFrame, moments: DataFrame, block_seconds: int) -> DataFrame:
+    """For each script and each of ``moments`` (column ``at``) at which it has transactions in flight, their number ``load``.
+
+    Running counts are taken within blocks of time and added to the number in flight when the block began.
+    """
+    block = F.floor(F.col("at") / (1_000_000 * block_seconds)).alias("block")
+    # The last instant still belongs to a flight, so it is over a microsecond later.
+    changes = flights.where("script_id IS NOT NULL").select("script_id", F.explode(F.array(
+        F.struct(F.col("start").alias("at"), F.lit(1).alias("change")),
+        F.struct((F.col("end") + 1).alias("at"), F.lit(-1).alias("change")))).alias("e")).select("script_id", "e.*", block)
+    in_order = Window.partitionBy("script_id").orderBy("block")
+    blocks = changes.groupBy("script_id", "block").agg(F.sum("change").alias("change")).select(
+        "script_id", "block", "change", F.sum("change").over(in_order).alias("after"), F.lead("block").over(in_order).alias("next"))
+    # Flights also go through blocks in which none starts or ends.
+    between = blocks.where("after > 0 AND next > block + 1").select(
+        "script_id", F.explode(F.sequence(F.col("block") + 1, F.col("next") - 1)).alias("block"), F.col("after").alias("before"))
+    blocks = blocks.select("script_id", "block", (F.col("after") - F.col("change")).alias("before")).unionByName(between)
+    asked = moments.select("at", block).distinct().join(blocks, "block").withColumn("change", F.lit(0))
+    upto = Window.partitionBy("script_id", "block").orderBy("at").rangeBetween(Window.unboundedPreceding, 0)
+    events = asked.unionByName(changes, allowMissingColumns=True).withColumn("running", F.sum("change").over(upto))
+    return events.where("before IS NOT NULL").select("script_id", "at", (F.col("before") + F.col("running")).alias("load")).where("load > 0")
+
+
+def script_interference(step: DataFrame, tx: DataFrame, block_seconds: int = 10) -> DataFrame:
+    """Per label and script, how the label's steps slow down with the number of that script's transactions in flight.
+
+    A step's own transaction doesn't count. Slope and correlation come from whole-number sums, to which steps without such
+    transactions add nothing but their durations; so only pairs of a step and a script in flight at its start are formed.
+    """
+    steps = rel.unique_steps(step.select("tx_id", "step_id", "label", "time_active", "start_ts"))
+    txs = rel.unique_tx(tx.select("tx_id", "script_id", "success", "start_ts"))
+    own = txs.where("success = 1").select("tx_id", "script_id", F.unix_micros("start_ts").alias("began"))
+    taken = steps.where("start_ts IS NOT NULL AND time_active IS NOT NULL").join(own, "tx_id").select(
+        "label", F.unix_micros("start_ts").alias("at"), F.col("time_active").cast("decimal(38,0)").alias("ms"),
+        F.when(F.col("began") <= F.unix_micros("start_ts"), F.col("script_id")).alias("own"))
+    others = F.col("load") - F.when(F.col("own") == F.col("script_id"), 1).otherwise(0)
+    pairs = taken.join(_in_flight(_flights(steps, txs), taken, block_seconds), "at").select(
+        "label", "script_id", "ms", others.cast("decimal(38,0)").alias("c")).where("c > 0")
+
+    def total(column: Column, name: str) -> Column:
+        return F.sum(column.cast("decimal(28,0)")).alias(name)
+
+    c, ms = F.col("c"), F.col("ms")
+    sums = pairs.groupBy("label", "script_id").agg(total(c, "c"), total(c * c, "cc"), total(c * ms, "cy"))
+    totals = taken.groupBy("label").agg(F.count(F.lit(1)).alias("n_steps"), total(ms, "y"), total(ms * ms, "yy"))
+    rows = rel.join_null_safe(sums, totals, ["label"])
+    spread = rows.select("label", "script_id", "n_steps", (F.col("c").cast("double") / F.col("n_steps")).alias("avg_in_flight"),
+                         *(F.expr(f"n_steps * {ab} - {a} * {b}").cast("double").alias(ab) for ab, a, b in (("cc", "c", "c"), ("cy", "c", "y"), ("yy", "y", "y"))))
+    return spread.select("label", "script_id", "n_steps", "avg_in_flight",
+                         F.when(F.col("cc") > 0, F.col("cy") / F.col("cc") / 1000).alias("slope_s"),
+                         F.when((F.col("cc") > 0) & (F.col("yy") > 0), F.col("cy") / F.sqrt("cc") / F.sqrt("yy")).alias("corr"))
+
+
 def step_request_coverage(step: DataFrame, tx: DataFrame, requests: DataFrame) -> DataFrame:
     """Per label, the part of successful steps' time in which at least one of their requests ran.
 
@@ -147,3 +210,43 @@ def change_points(means: DataFrame) -> DataFrame:
     best = F.min_by(F.struct("n", F.col("run_name").alias("change_run"), "avg_before_s", "avg_after_s", "explained"), rank)
     return rows.groupBy("label").agg(best.alias("best")).select(
         "label", F.col("best.n").alias("n_runs"), "best.change_run", "best.avg_before_s", "best.avg_after_s", "best.explained")
+
+
+REDRAWS = 2000
+
+
+def _redrawn_means(pdf: pd.DataFrame) -> pd.DataFrame:
+    """The mean of one run's durations of a label, and its means when they are redrawn with replacement ``REDRAWS`` times.
+
+    Input has a row per distinct duration, so its size depends on how long steps take and not on how many there are.
+    """
+    pdf = pdf.sort_values("time_active")
+    values, counts = pdf["time_active"].to_numpy(float), pdf["n"].to_numpy(np.int64)
+    n, first = int(counts.sum()), pdf.iloc[0]
+    random = np.random.default_rng([zlib.crc32(repr((first["run_name"], first["label"])).encode()), n])
+    at_once = max(1, 1_000_000 // len(values))
+    means = [random.multinomial(n, counts / n, min(at_once, REDRAWS - i)) @ values for i in range(0, REDRAWS, at_once)]
+    return pd.DataFrame({"run_name": [first["run_name"]], "label": [first["label"]], "n": [n], "mean_s": [float(counts @ values) / n / 1000],
+                         "redrawn": [np.concatenate(means) / n / 1000]})
+
+
+def run_differences(step: DataFrame, tx: DataFrame) -> DataFrame:
+    """Per label and run, the change of its mean duration since the run before, with a 95 % bootstrap interval.
+
+    An interval without 0 means that the change is more than noise. Runs follow one another by the time they began; runs
+    without any transaction time are left out. Random numbers depend on the names of run and label only, so results repeat.
+    """
+    by = ("run_name",)
+    steps = rel.steps_of_successful_tx(step.select("run_name", "tx_id", "step_id", "label", "time_active"), tx, by)
+    durations = steps.where("time_active IS NOT NULL").groupBy("run_name", "label", "time_active").agg(F.count(F.lit(1)).alias("n"))
+    means = durations.groupBy("run_name", "label").applyInPandas(
+        _redrawn_means, "run_name string, label string, n long, mean_s double, redrawn array<double>")
+    began = tx.groupBy("run_name").agg(F.min("start_ts").alias("began")).where("began IS NOT NULL")
+    in_order = Window.partitionBy("label").orderBy("began", "run_name")
+    before = F.lag(F.struct("run_name", "n", "mean_s", "redrawn")).over(in_order)
+    rows = means.join(began, "run_name").withColumn("prev", before).where("prev IS NOT NULL")
+    changes = F.array_sort(F.zip_with("redrawn", "prev.redrawn", lambda a, b: a - b))
+    rows = rows.withColumn("changes", changes)
+    return rows.select("label", "run_name", F.col("prev.run_name").alias("prev_run"), "n", F.col("prev.n").alias("n_prev"),
+                       (F.col("mean_s") - F.col("prev.mean_s")).alias("diff_s"),
+                       F.col("changes")[REDRAWS * 25 // 1000].alias("low_s"), F.col("changes")[REDRAWS * 975 // 1000 - 1].alias("high_s"))
