@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loadlens.operators import relations as rel
 from loadlens.operators.percentiles import DEFAULT_PCTS, latency_histogram
-from loadlens.sources.store import read_parquet_or_empty, read_store_table, stored_runs
+from loadlens.sources.store import read_parquet_or_empty, read_store_table, stored_runs, write_runs
 from loadlens.streaming.live import percentiles_from_histogram
 
 SCHEMA = "label string, time_active bigint, r bigint, run_name string"
@@ -26,8 +26,7 @@ def add_histograms(spark: SparkSession, store: str) -> None:
     new = rel.checked_broadcast(stored_runs(spark, store).select("run_name").join(_complete(spark, store), "run_name", "left_anti"))
     steps = read_store_table(spark, store, "step").join(new, "run_name", "left_semi")
     steps = rel.unique_steps(steps.select("run_name", "tx_id", "step_id", "label", "time_active"), ("run_name",))
-    (latency_histogram(steps, ("run_name", "label")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_name").parquet(f"{store}/histograms.parquet"))
+    write_runs(latency_histogram(steps, ("run_name", "label")), f"{store}/histograms.parquet")
     new.write.mode("append").parquet(f"{store}/_histograms.parquet")
 
 

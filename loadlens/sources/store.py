@@ -15,7 +15,9 @@ A run is stored when it is in the manifest. A load stopped part-way leaves no
 manifest row, so the next start loads the run again and its partitions are
 overwritten: each run's rows are stored exactly once whatever the sequence of
 stops and restarts. All pending runs load together, one write per table, so
-the number of jobs does not grow with the number of runs.
+the number of jobs does not grow with the number of runs. Before a write, the rows
+of a run are brought together, so the number of files grows with the runs and
+not with runs times tasks.
 
 The results table keeps versions (``v=<n>/``) and an append-only log of
 committed versions; a merge writes a new version and then logs it, so a
@@ -68,6 +70,12 @@ def stored_runs(spark: SparkSession, store: str) -> DataFrame:
     return read_parquet_or_empty(spark, f"{store}/_runs.parquet", MANIFEST_SCHEMA).dropDuplicates(["run_name"])
 
 
+def write_runs(rows: DataFrame, folder: str) -> None:
+    """Replace the partitions of the runs in ``rows``. Each gets few files, however many tasks had rows of it."""
+    (rows.hint("rebalance", "run_name").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("run_name").parquet(folder))
+
+
 def ingest_once(spark: SparkSession, lines: DataFrame, store: str) -> DataFrame:
     """Load every run not yet stored; return ``run_name, table_name, file_name, n_rows``."""
     done = stored_runs(spark, store)
@@ -78,8 +86,7 @@ def ingest_once(spark: SparkSession, lines: DataFrame, store: str) -> DataFrame:
     outputs = {t: parsed.rows(t) for t in DUMP_TABLES} | {"rejects": parsed.rejects}
     for table, found in outputs.items():
         rows = found.join(pending, on="file_name", how="inner")
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("run_name").parquet(f"{store}/{table}.parquet"))
+        write_runs(rows, f"{store}/{table}.parquet")
     pending.select("run_name", "file_name").write.mode("append").parquet(f"{store}/_runs.parquet")
     return store_counts(spark, store)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from loadlens.operators import relations as rel
@@ -50,6 +52,13 @@ def test_ingest_once_skips_stored_runs_and_redoes_interrupted_ones(spark, scratc
     assert counts(store.ingest_once(spark, lines_of(spark, files), target)) == again
 
 
+def test_runs_spread_over_many_tasks_get_one_file_each(spark, scratch):
+    rows = spark.range(400).select("id", F.concat(F.lit("r"), F.col("id") % 5).alias("run_name")).repartition(8)
+    store.write_runs(rows, f"{scratch}/t")
+    assert [len(list(d.glob("*.parquet"))) for d in Path(scratch, "t").glob("run_name=*")] == [1] * 5
+    assert spark.read.parquet(f"{scratch}/t").count() == 400
+
+
 def test_results_upsert_replaces_deletes_and_is_idempotent(spark, scratch):
     schema = "run_name string, label string, n bigint"
     table = f"{scratch}/results"
