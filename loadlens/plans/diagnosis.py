@@ -224,8 +224,12 @@ def _redrawn_means(pdf: pd.DataFrame) -> pd.DataFrame:
     values, counts = pdf["time_active"].to_numpy(float), pdf["n"].to_numpy(np.int64)
     n, first = int(counts.sum()), pdf.iloc[0]
     random = np.random.default_rng([zlib.crc32(repr((first["run_name"], first["label"])).encode()), n])
-    at_once = max(1, 1_000_000 // len(values))
-    means = [random.multinomial(n, counts / n, min(at_once, REDRAWS - i)) @ values for i in range(0, REDRAWS, at_once)]
+    # Drawing each value takes less time than drawing how often each distinct one comes, unless most values are repeated.
+    few = n < 20 * len(values)
+    each = np.repeat(values, counts) if few else values
+    at_once = max(1, 1_000_000 // len(each))
+    sizes = [min(at_once, REDRAWS - i) for i in range(0, REDRAWS, at_once)]
+    means = [each[random.integers(0, n, (k, n), np.int32)].sum(1) if few else random.multinomial(n, counts / n, k) @ values for k in sizes]
     return pd.DataFrame({"run_name": [first["run_name"]], "label": [first["label"]], "n": [n], "mean_s": [float(counts @ values) / n / 1000],
                          "redrawn": [np.concatenate(means) / n / 1000]})
 
@@ -239,13 +243,15 @@ def run_differences(step: DataFrame, tx: DataFrame) -> DataFrame:
     by = ("run_name",)
     steps = rel.steps_of_successful_tx(step.select("run_name", "tx_id", "step_id", "label", "time_active"), tx, by)
     durations = steps.where("time_active IS NOT NULL").groupBy("run_name", "label", "time_active").agg(F.count(F.lit(1)).alias("n"))
-    means = durations.groupBy("run_name", "label").applyInPandas(
+    # These rows are few and small but take long, so their number of partitions is given and not derived from their size.
+    partitions = int(step.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    means = durations.repartition(partitions, "run_name", "label").groupBy("run_name", "label").applyInPandas(
         _redrawn_means, "run_name string, label string, n long, mean_s double, redrawn array<double>")
     began = tx.groupBy("run_name").agg(F.min("start_ts").alias("began")).where("began IS NOT NULL")
     in_order = Window.partitionBy("label").orderBy("began", "run_name")
     before = F.lag(F.struct("run_name", "n", "mean_s", "redrawn")).over(in_order)
     rows = means.join(began, "run_name").withColumn("prev", before).where("prev IS NOT NULL")
-    changes = F.array_sort(F.zip_with("redrawn", "prev.redrawn", lambda a, b: a - b))
+    changes = F.sort_array(F.zip_with("redrawn", "prev.redrawn", lambda a, b: a - b))
     rows = rows.withColumn("changes", changes)
     return rows.select("label", "run_name", F.col("prev.run_name").alias("prev_run"), "n", F.col("prev.n").alias("n_prev"),
                        (F.col("mean_s") - F.col("prev.mean_s")).alias("diff_s"),

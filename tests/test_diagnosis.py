@@ -109,7 +109,10 @@ def test_intervals_of_run_differences(spark):
     tx = spark.createDataFrame([(run, 1, 7, 1, began[run]) for run in runs], "run_name string, tx_id long, script_id long, success int, start_ts timestamp")
     rows = [(run, 1, i, label, v) for i, (run, label, v) in enumerate((run, label, v) for (run, label), vs in values.items() for v in vs)]
     step = spark.createDataFrame(rows + rows[:2], "run_name string, tx_id long, step_id long, label string, time_active long")
-    found = {(x.label, x.run_name): x for x in diagnosis.run_differences(step, tx).collect()}
+    differences = diagnosis.run_differences(step, tx)
+    # The redraws are spread over a given number of tasks: their input is too small for its size to tell how long they take.
+    assert "REPARTITION_BY_NUM" in differences._jdf.queryExecution().toString()
+    found = {(x.label, x.run_name): x for x in differences.collect()}
     assert {k: x.prev_run for k, x in found.items()} == {("a", "r2"): "r1", ("a", "r4"): "r2", ("a", "r3"): "r4", (None, "r3"): "r1"}
     exact = sorted(0.2 - sum(p) / 2000 for p in itertools.product([100, 300], repeat=2))
     assert (found["a", "r2"].low_s, found["a", "r2"].high_s) == pytest.approx((exact[0], exact[-1]))
