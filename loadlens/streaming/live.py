@@ -36,6 +36,7 @@ from loadlens.operators import relations as rel
 from loadlens.operators import stats
 from loadlens.operators.percentiles import DEFAULT_PCTS, _prefix_counts
 from loadlens.plans.timeline import truncate_utc
+from loadlens.session import RECOMMENDED_CONF
 from loadlens.sources.store import LOG_SCHEMA, read_parquet_or_empty
 
 DUMP_LINES_SCHEMA = "file_name string, line_no bigint, text string"
@@ -249,12 +250,13 @@ def api_requests_stream(tx: DataFrame, step: DataFrame, requests: DataFrame, pre
                         ordinals=(1, 2, 3, 4, 5)) -> DataFrame:
     """API requests of early steps of successful transactions, each emitted once its step and transaction are there.
 
-    Only rows that can still count are kept as state: the filters come before the joins.
+    Only rows that can still count are kept as state: the filters come before the joins. Steps meet their transactions
+    first, so that requests, of which there are most, are kept for one join only.
     """
     steps = rel.step_range_filter(step.select("tx_id", "step_id", "step", "label"), ordinals).dropDuplicates(["tx_id", "step_id"])
     ok = rel.successful_tx(tx).select("tx_id").dropDuplicates(["tx_id"])
     calls = rel.path_prefix_filter(requests.select("tx_id", "step_id", "path", "time_active", "bytes"), prefix)
-    return calls.join(steps, ["tx_id", "step_id"]).join(ok, "tx_id").select("label", "step", "path", "time_active", "bytes")
+    return calls.join(steps.join(ok, "tx_id"), ["tx_id", "step_id"]).select("label", "step", "path", "time_active", "bytes")
 
 
 def run_api_breakdown(spark: SparkSession, tx_path: str, step_path: str, requests_path: str, dirs: StreamDirs,
@@ -263,6 +265,7 @@ def run_api_breakdown(spark: SparkSession, tx_path: str, step_path: str, request
     matched = api_requests_stream(stream_table(spark, tx_path, TX_SCHEMA, max_files), stream_table(spark, step_path, STEP_SCHEMA, max_files),
                                   stream_table(spark, requests_path, REQUESTS_SCHEMA, max_files))
     sink = dirs.table("api_requests")
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", RECOMMENDED_CONF["spark.sql.streaming.stateStore.providerClass"])
     first = matched.writeStream.format("parquet").option("path", sink).option("checkpointLocation", dirs.checkpoint("api_requests"))
     q1 = (first.trigger(availableNow=True) if once else first.trigger(processingTime="10 seconds")).start()
     if once:

@@ -100,6 +100,7 @@ def test_dump_stream_survives_restart(spark, scratch, data_root):
 
 def test_api_breakdown_counts_late_rows_and_survives_restart(spark, scratch, data_root):
     import os
+    from pathlib import Path
 
     tables = {t: spark.read.parquet(f"{data_root}/sf0.001/{t}.parquet") for t in ("tx", "step", "requests")}
     paths = {}
@@ -116,3 +117,5 @@ def test_api_breakdown_counts_late_rows_and_survives_restart(spark, scratch, dat
     run = Run(scripts=None, tx=tables["tx"], step=tables["step"], requests=tables["requests"])
     result = live.api_breakdown_result(spark, dirs)
     assert as_set(result, result.columns) == as_set(reports.api_breakdown(run), result.columns)
+    # State kept on the heap would be saved as .delta files.
+    assert not list(Path(dirs.checkpoint("api_requests")).rglob("*.delta"))
