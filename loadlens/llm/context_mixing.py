@@ -35,6 +35,7 @@ from loadlens.llm.words import mix, split_texts
 ORDERS = (1, 2, 3, 5)
 SLOTS = 1 << 18
 BLOCK_BYTES = 8_000_000
+BLOCKS_PER_FILE = 2
 PLACES = 4
 STEPS = 24
 RECENT = 0.3
@@ -273,7 +274,7 @@ def score_texts(docs: DataFrame, held_out, doc_id: str = "doc_id", text: str = "
     small_batches(docs.sparkSession)
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
                        _kind_number(docs, kind).cast("long").alias("kind"), F.col(text).cast("string").alias("text"))
-    blocks = staged(rows.mapInArrow(_blocks, BLOCKS), "text-blocks")
+    blocks = staged(rows.mapInArrow(_blocks, BLOCKS), "text-blocks", BLOCKS_PER_FILE)
     words = blocks.select(F.explode(F.arrays_zip("spelling", "seen")).alias("w")).select("w.spelling", *(F.col("w.seen")[k].alias(c) for k, c in enumerate(SEEN)))
     counted = words.groupBy("spelling").agg(*(F.sum(c).alias(c) for c in SEEN))
     vocabulary = staged(counted.withColumn("n", sum(F.col(c) for c in SEEN)), "vocabulary")

@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from loadlens.llm import (benchmark_leaks, components, context_mixing, families, near_copies, packing, quality, repeated_passages, resampling, secret_scan, surrogates,
+from loadlens.llm import (benchmark_leaks, components, context_mixing, families, near_copies, packing, quality, repeated_passages, resampling, secret_scan, storage, surrogates,
                           toxicity)
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -467,3 +467,8 @@ def test_toxicity_of_odd_rows_and_without_labels(spark, docs, rows, empty):
         scores = {r.doc_id: r.score for r in found.collect()}
         assert len(scores) == len(rows) and all(0 <= x <= 1 for x in scores.values())
     assert toxicity.score_toxicity(empty, labels).count() == 0
+
+
+def test_large_rows_are_stored_a_few_to_a_file(spark):
+    stored = storage.staged(spark.range(5).coalesce(1), "test", 2)
+    assert len(stored.inputFiles()) == 3 and stored.count() == 5
