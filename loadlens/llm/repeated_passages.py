@@ -1,11 +1,11 @@
 """Passages that occur in more than one document, also with edits.
 
 1. *Seeds*: of every ``WINDOW`` successive runs of ``SEED_WORDS`` words, the one with the smallest hash.
-   A passage of 60 words with one word in 12 replaced still has about five of them. The same is done with runs of ``LONG_SEED`` words:
-   where short runs are common phrases, the long ones still lead to a document that has more of the passage.
-2. *Join*: each occurrence of a shared seed is matched with the first and the last document that have it, so a seed in
-   n documents makes at most 2 * n matches. Each batch of texts first settles the seeds that several of its own documents
-   share and passes on only two occurrences of each. A phrase of very many documents therefore fills no task.
+   A passage of 60 words with one word in 12 replaced still has about five of them.
+2. *Join*: the places of a seed that occurs up to ``FEW`` times are all matched with each other. Seeds that occur more often are phrases
+   in common use. Two of them at one distance make a longer seed, and its places are matched in the same way. Where even those
+   occur more than ``FEW`` times, they are sorted by the common phrases that go on from there, and each is matched with its neighbours: no other
+   text goes on alike for longer. So matches grow with the number of places, not with its square, and no document is left without its partner.
 3. *Chains*: matches at one distance are joined into pieces, and the pieces of two documents are chained in the order of
    both texts. Every skipped word costs, and so the best chain up to a piece is a maximum over all earlier pieces, kept in a Fenwick tree.
 4. *Alignment*: the words around and between the seeds of a chain are compared, by one byte of each word's hash. For this,
@@ -23,19 +23,20 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadlens.llm.arrow import small_batches, whole_groups
+from loadlens.llm.arrow import larger_batches, small_batches, whole_groups
 from loadlens.llm.storage import staged
 from loadlens.llm.words import mix, split_texts
 
 SEED_WORDS = 6
 WINDOW = 8
-LONG_SEED = 24
+FEW = 8
 BLOCK = 64
 WORD_COST = 0.1
 PASSAGES = "doc_id long, start long, end long, n_matched long, other_doc_id long"
+MATCHES = "doc_id long, other long, place int, there int"
 PIECES = "doc_id long, other long, place int, there int, words int"
 
 
@@ -58,32 +59,116 @@ def _smallest_of_window(hashes: np.ndarray, places: np.ndarray, window: int) ->
     return np.unique(best[whole])
 
 
+def _own_number(seeds: np.ndarray, docs: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """A number for each row that no other row has, so that rows which need no partner are spread over all tasks."""
+    return mix(seeds ^ mix(docs.astype(np.uint64) + mix(places.astype(np.uint64))))
+
+
+def _table(names: str, *columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names.split())
+
+
 def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Seeds with their places. Where ``other`` is set, the batch has found a partner already, and the seed is a number of its own."""
+    """Seeds with their places. Of a seed that is common in this batch alone, ``FEW`` + 1 places tell the others so; the rest have it as ``common``."""
     for batch in batches:
         ids = batch.column(0).to_numpy()
         found = [(np.zeros(0, np.uint64), ids[:0], np.zeros(0, np.int64))]
         for t in split_texts(batch.column(1), lower=True):
-            for size, window in ((SEED_WORDS, WINDOW), (LONG_SEED, LONG_SEED)):
-                grams, places = t.grams(size)
-                chosen = _smallest_of_window(grams, places, window)
-                owner = np.searchsorted(t.bounds, places[chosen], "right") - 1
-                found.append((grams[chosen], ids[t.first + owner], places[chosen] - t.bounds[owner]))
+            grams, places = t.grams(SEED_WORDS)
+            chosen = _smallest_of_window(grams, places, WINDOW)
+            owner = np.searchsorted(t.bounds, places[chosen], "right") - 1
+            found.append((grams[chosen], ids[t.first + owner], places[chosen] - t.bounds[owner]))
         seeds, docs, places = (np.concatenate(c) for c in zip(*found))
         order = np.lexsort((places, docs, seeds))
         seeds, docs, places = seeds[order], docs[order], places[order]
-        cuts = np.flatnonzero(np.concatenate(([True], seeds[1:] != seeds[:-1], [True]))) if len(seeds) else np.zeros(1, np.int64)
-        first, last = (np.repeat(c, np.diff(cuts)) for c in (cuts[:-1], cuts[1:] - 1))
+        first, last = _ends(np.concatenate(([True], seeds[1:] != seeds[:-1]))[: len(seeds)])
         rows = np.arange(len(seeds))
-        settled = (docs[first] != docs[last]) & (rows != first) & (rows != last)
-        parts = [(rows[~settled], None)]
-        parts += [(rows[settled & (docs != docs[end])], end) for end in (first, last)]
-        for at, end in parts:
-            own = seeds[at] if end is None else mix(seeds[at] ^ mix(docs[at].astype(np.uint64) + mix(places[at].astype(np.uint64))))
-            other = pa.nulls(len(at), pa.int64()) if end is None else pa.array(docs[end[at]])
-            there = pa.nulls(len(at), pa.int32()) if end is None else pa.array(places[end[at]].astype(np.int32))
-            yield pa.RecordBatch.from_arrays([pa.array(own.view(np.int64)), pa.array(docs[at]), pa.array(places[at].astype(np.int32)), other, there],
-                                             ["seed", "doc_id", "place", "other", "there"])
+        common = (rows - first >= FEW) & (rows != last)
+        group = np.where(common, _own_number(seeds, docs, places), seeds)
+        yield _table("seed doc_id place common", group.view(np.int64), docs, places.astype(np.int32), pa.array(seeds.view(np.int64), mask=~common))
+
+
+def _ends(new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last row of each row's group, given the rows that begin one."""
+    first = np.flatnonzero(new)
+    sizes = np.diff(np.append(first, len(new)))
+    return np.repeat(first, sizes), np.repeat(first + sizes - 1, sizes)
+
+
+def _pairs(first: np.ndarray, last: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of rows, both ways, of the groups with up to ``FEW`` rows; both are of different documents."""
+    rows = np.flatnonzero((last > first) & (last - first < FEW))
+    pairs = [(rows[:0], rows[:0])]
+    for k in range(1, FEW):
+        one = rows[rows + k <= last[rows]]
+        one = one[docs[one] != docs[one + k]]
+        pairs += [(one, one + k), (one + k, one)]
+    return tuple(np.concatenate(c) for c in zip(*pairs))
+
+
+def _match_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Matches of seeds that occur a few times, and the places of all common ones, which have a ``seed`` but no partner yet."""
+    for batch, cuts in whole_groups(larger_batches(batches, 50_000)):
+        seeds, docs, places = (batch.column(i).to_numpy() for i in range(3))
+        first, last = _ends(np.isin(np.arange(len(docs)), cuts))
+        one, two = _pairs(first, last, docs)
+        yield _table("doc_id other place there seed", docs[one], docs[two], places[one], places[two], pa.nulls(len(one), pa.int64()))
+        known = batch.column(3).is_valid().to_numpy(zero_copy_only=False)
+        rows = np.flatnonzero(known | ((last - first >= FEW) & (docs[first] != docs[last])))
+        names = np.where(known, batch.column(3).fill_null(0).to_numpy(), seeds)
+        yield _table("doc_id other place there seed", docs[rows], pa.nulls(len(rows), pa.int64()), places[rows], pa.nulls(len(rows), pa.int32()), names[rows])
+
+
+def _longer_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each common seed of a document with the next one and with the one after that.
+
+    ``context`` has 5 bits for each of up to 12 common seeds that follow (or come before), nearest first; 50 words hold about 11 seeds. Places with equal context are alike: each batch
+    matches them itself and passes on two of them.
+    """
+    for batch, _ in whole_groups(larger_batches(batches, 50_000)):
+        docs, places, seeds = (batch.column(i).to_numpy() for i in range(3))
+        new = np.concatenate(([True], (np.diff(docs) != 0) | (np.diff(places) != 0)))
+        docs, places, seeds = docs[new], places[new].astype(np.int64), seeds[new].view(np.uint64)
+        found = []
+        for step in (1, 2):
+            one = np.flatnonzero((docs[step:] == docs[:-step]) & (places[step:] - places[:-step] <= BLOCK))
+            key = mix(seeds[one] ^ mix(seeds[one + step] + mix((places[one + step] - places[one]).astype(np.uint64))))
+            way, at = (1, one + 1) if step == 1 else (-1, one)
+            context, goes_on = np.zeros(len(one), np.uint64), np.ones(len(one), bool)
+            for _ in range(12):
+                beyond = np.clip(at + way, 0, len(docs) - 1)
+                gap = np.abs(places[beyond] - places[at])
+                goes_on &= (beyond != at) & (docs[beyond] == docs[at]) & (gap <= BLOCK)
+                sign = np.maximum(mix(seeds[beyond] + mix(gap.astype(np.uint64))) >> np.uint64(59), 1)
+                context, at = context << np.uint64(5) | np.where(goes_on, sign, 0).astype(np.uint64), beyond
+            found.append((key, context, docs[one], places[one]))
+        key, context, docs, places = (np.concatenate(c) for c in zip(*found))
+        order = np.lexsort((places, docs, context, key))
+        key, context, docs, places = key[order], context[order], docs[order], places[order]
+        first, last = _ends(np.concatenate(([True], (key[1:] != key[:-1]) | (context[1:] != context[:-1])))[: len(key)])
+        rows = np.arange(len(key))
+        settled = (last - first >= FEW) & (docs[first] != docs[last]) & (rows != first) & (rows != last)
+        partner = np.where(docs == docs[first], last, first)
+        group = np.where(settled, _own_number(key, docs, places), key)
+        yield _table("seed context doc_id place other there", group.view(np.int64), context.view(np.int64), docs, places.astype(np.int32),
+                     pa.array(docs[partner], mask=~settled), pa.array(places[partner].astype(np.int32), mask=~settled))
+
+
+def _match_longer_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Matches of places with the same longer seed: all of them if they are few, otherwise those next to each other by context."""
+    for batch, cuts in whole_groups(larger_batches(batches, 50_000)):
+        docs, places = batch.column(2).to_numpy(), batch.column(3).to_numpy()
+        rows = np.arange(len(docs))
+        starts = np.isin(rows, cuts)
+        first, last = _ends(starts)
+        # Several places of one document in a row have the same neighbours.
+        before, after = _ends(starts | np.concatenate(([True], docs[1:] != docs[:-1])))
+        many = last - first >= FEW
+        up, down = np.flatnonzero(many & (before > first)), np.flatnonzero(many & (after < last))
+        one, two = (np.concatenate(c) for c in zip(_pairs(first, last, docs), (up, before[up] - 1), (down, after[down] + 1)))
+        yield _table("doc_id other place there", docs[one], docs[two], places[one], places[two])
+        settled = batch.filter(batch.column(4).is_valid())
+        yield _table("doc_id other place there", *(settled.column(i) for i in (2, 4, 3, 5)))
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -274,14 +359,12 @@ def _passages(least_words: int, least_equal: float) -> Callable:
 
 def _matched_pieces(texts: DataFrame) -> DataFrame:
     """Where two documents have the same seeds at one distance."""
-    seeds = texts.mapInArrow(_seeds, "seed long, doc_id long, place int, other long, there int")
-    same = Window.partitionBy("seed")
-    where = F.struct("doc_id", "place")
-    seeds = seeds.withColumn("first", F.min(where).over(same)).withColumn("last", F.max(where).over(same))
-    settled = F.array(F.struct(F.col("other").alias("doc_id"), F.col("there").alias("place")))
-    partner = F.explode(F.when(F.col("other").isNotNull(), settled).otherwise(F.array_distinct(F.array("first", "last")))).alias("partner")
-    matches = seeds.where("other IS NOT NULL OR first.doc_id <> last.doc_id").select("doc_id", "place", partner).where("partner.doc_id <> doc_id")
-    matches = matches.select("doc_id", F.col("partner.doc_id").alias("other"), "place", F.col("partner.place").alias("there"))
+    seeds = texts.mapInArrow(_seeds, "seed long, doc_id long, place int, common long").repartition("seed").sortWithinPartitions("seed", "doc_id")
+    found = staged(seeds.mapInArrow(_match_seeds, f"{MATCHES}, seed long"), "seeds")
+    common = found.where("other IS NULL").select("doc_id", "place", "seed").repartition("doc_id").sortWithinPartitions("doc_id", "place")
+    longer = common.mapInArrow(_longer_seeds, "seed long, context long, doc_id long, place int, other long, there int")
+    longer = longer.repartition("seed").sortWithinPartitions("seed", "context", "doc_id", "place").mapInArrow(_match_longer_seeds, MATCHES)
+    matches = found.where("other IS NOT NULL").drop("seed").unionByName(longer)
     return matches.repartition("doc_id").sortWithinPartitions("doc_id", "other", F.col("place") - F.col("there"), "place").mapInArrow(_pieces, PIECES)
 
 

@@ -438,6 +438,24 @@ def test_edited_passages_of_all_lengths_are_found(spark):
     assert len(caught) == 6 and min(caught.values()) >= 0.9 * 80, caught
 
 
+@pytest.mark.parametrize("others", [1, 3, 30])
+def test_partners_are_found_among_many_documents_with_parts_of_the_passage(spark, others):
+    """Two texts share 60 words. All others have every phrase of 24 words of these, but never 50 words in a row."""
+    r = random.Random(11)
+
+    def fresh(n):
+        return ["".join(r.choices("abcdefghijklmnop", k=7)) for _ in range(n)]
+
+    passage = fresh(60)
+    parts = [[*fresh(70), *passage[20:], *fresh(70), *passage[10:50], *fresh(70), *passage[:40], *fresh(70)] for _ in range(2 * others)]
+    whole = [[*fresh(20), *passage, *fresh(20)] for _ in range(2)]
+    texts = [*parts[:others], *whole, *parts[others:]]
+    found = repeated_passages.repeated_passages(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")).collect()
+    assert sorted((x.doc_id, x.other_doc_id) for x in found) == [(others, others + 1), (others + 1, others)]
+    # By chance a word next to the passage may look equal, as words are compared by one byte.
+    assert all(18 <= x.start <= 20 and 80 <= x.end <= 82 for x in found)
+
+
 def test_toxicity_on_held_out_texts():
     r = random.Random(7)
     texts = [prose(r, 60) + (f" {r.choice(['nasty', 'rude'])}{r.choice(['', 'ly', 'ness'])} " if i % 3 == 0 else " ") + prose(r, 20) for i in range(900)]
