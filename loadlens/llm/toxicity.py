@@ -7,12 +7,15 @@ slide over all words of a text, each keeps its highest response, and a logistic
 Thresholds differ between languages, so the score of each language is shifted to put its best threshold at 0.5. The
 language is read off the text by its most frequent short words; no column but the text takes part in a score.
 
-Training uses about ``MOST_LABELLED`` labelled rows at most, chosen by a hash of their id. It sees their whole texts, and so do scores. NULL and empty texts get the score of a text in which no filter responds.
+Training uses the whole texts of all labelled rows. Up to ``FEW_LABELLED`` of them train one network in one place. If there are more, parts of the rows
+train copies of the network side by side: in each of ``PASSES`` passes over all rows, every copy starts from the same weights, and the changes that
+they make are averaged. NULL and empty texts get the score of a text in which no filter responds.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +23,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadlens.llm.arrow import add_columns, text_column
-from loadlens.llm.storage import about
+from loadlens.llm.arrow import add_columns, larger_batches, small_batches, text_column
+from loadlens.llm.storage import staged
 from loadlens.llm.words import ALPHANUMERIC, Texts, split_texts
 
-MOST_LABELLED = 8_000
+FEW_LABELLED = 8_000
+MOST_LEARNERS = 64
+PASSES = 4
+PART = 4096
 BUCKETS = 1 << 15
 SIZE = 12
 FILTERS = 12
@@ -76,6 +82,13 @@ class TextNetwork:
         self.steps = 0
         self.shift = np.zeros(len(_LANGUAGES) + 1)
 
+    def weights(self) -> np.ndarray:
+        return np.concatenate([v.ravel() for v in self.p.values()])
+
+    def set_weights(self, flat: np.ndarray) -> None:
+        for k, x in zip(self.p, np.split(flat, np.cumsum([v.size for v in self.p.values()])[:-1])):
+            self.p[k] = x.reshape(self.p[k].shape).copy()
+
     def _responses(self, words: np.ndarray) -> np.ndarray:
         """Embedded words, with room for the widest filter after the text."""
         x = np.zeros((len(words) + max(WIDTHS) - 1, SIZE), np.float32)
@@ -139,6 +152,21 @@ class TextNetwork:
             v[at] = 0.99 * v[at] + 0.01 * g * g
             self.p[k][at] -= rate * (m[at] / (1 - 0.9**self.steps)) / (np.sqrt(v[at] / (1 - 0.99**self.steps)) + 1e-7)
 
+    def learn_all(self, words: list[np.ndarray], labels: np.ndarray, fit: np.ndarray, rate: float, batch: int, r: np.random.Generator) -> None:
+        """One pass over the texts ``fit`` in random order."""
+        order = r.permutation(fit)
+        for start in range(0, len(order), batch):
+            some = order[start : start + batch]
+            self.learn([words[i] for i in some], labels[some], rate)
+
+    def set_thresholds(self, z: np.ndarray, language: np.ndarray, toxic: np.ndarray, n: np.ndarray) -> None:
+        """Fit the shifts to ``n`` texts of each logit and language, of which ``toxic`` have label 1."""
+        for k in (None, *range(len(self.shift))):
+            # Languages with few texts of either label keep the threshold of all languages.
+            mine = np.full(len(z), True) if k is None else language == k
+            if min(toxic[mine].sum(), (n - toxic)[mine].sum()) >= 10:
+                self.shift[slice(None) if k is None else k] = _best_threshold(z[mine], toxic[mine], n[mine])
+
     def score(self, t: Texts) -> np.ndarray:
         """Scores from 0 to 1 of some whole texts."""
         z = self.logits(self.pooled(features(t), t.bounds)) - self.shift[languages(t)]
@@ -149,32 +177,86 @@ def train(texts: list[str], labels: np.ndarray, rounds: int = 8, batch: int = 16
     """Fit the network on five sixths of the texts, and the thresholds on the others."""
     net, r = TextNetwork(seed), np.random.default_rng(seed)
     chunks = list(_chunks(pa.array(texts, pa.string())))
-    words = [w for t in chunks for w in np.split(features(t).astype(np.int32), t.bounds[1:-1])]
+    words = _words(chunks)
     kept_out = np.arange(len(words)) % 6 == 5
     fit = np.flatnonzero(np.array([len(w) > 0 for w in words], bool) & ~kept_out)
     for k in range(rounds):
-        order = r.permutation(fit)
-        for start in range(0, len(order), batch):
-            some = order[start : start + batch]
-            net.learn([words[i] for i in some], labels[some], 0.01 * (1 - k / rounds))
+        net.learn_all(words, labels, fit, 0.01 * (1 - k / rounds), batch, r)
     z = np.concatenate([net.logits(net.pooled(features(t), t.bounds)) for t in chunks] or [np.zeros(0)])
     language = np.concatenate([languages(t) for t in chunks] or [np.zeros(0, int)])
-    for k in (None, *range(len(net.shift))):
-        # Languages with few texts of either label keep the threshold of all languages.
-        mine = kept_out & ((language == k) if k is not None else True)
-        if min(labels[mine].sum(), (1 - labels[mine]).sum()) >= 10:
-            net.shift[slice(None) if k is None else k] = _best_threshold(z[mine], labels[mine])
+    net.set_thresholds(z[kept_out], language[kept_out], labels[kept_out], np.ones(kept_out.sum()))
     return net
 
 
-def _best_threshold(z: np.ndarray, labels: np.ndarray) -> float:
+def _words(chunks: list[Texts]) -> list[np.ndarray]:
+    """The embedding rows of each text's words."""
+    return [w for t in chunks for w in np.split(features(t).astype(np.int32), t.bounds[1:-1])]
+
+
+def _best_threshold(z: np.ndarray, toxic: np.ndarray, n: np.ndarray) -> float:
     """The cut with the best F1 score, midway between neighbouring values."""
     order = np.argsort(-z)
-    z, hits = z[order], np.cumsum(labels[order])
-    best = int(np.argmax(2 * hits / (np.arange(1, len(z) + 1) + labels.sum())))
+    z, hits = z[order], np.cumsum(toxic[order])
+    best = int(np.argmax(2 * hits / (np.cumsum(n[order]) + toxic.sum())))
     return float((z[best] + z[min(best + 1, len(z) - 1)]) / 2)
 
 
+def _learner(weights: np.ndarray, number: int, batch: int = 16) -> Callable:
+    """Trains a copy of the network on the rows of a task and returns how its weights changed."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        net, r = TextNetwork(), np.random.default_rng(number)
+        net.set_weights(weights)
+        for rows in larger_batches(batches, 1_000):
+            words = _words(list(_chunks(rows.column(0))))
+            fit = np.flatnonzero([len(w) > 0 for w in words])
+            net.learn_all(words, rows.column(1).to_numpy(), fit, 0.01 * (1 - number / PASSES), batch, r)
+        change = net.weights() - weights
+        parts = [(k, change[k * PART : (k + 1) * PART]) for k in range(math.ceil(len(change) / PART))]
+        parts = [(k, x.tobytes()) for k, x in parts if x.any()]
+        yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in parts], pa.int64()), pa.array([x for _, x in parts], pa.binary())], ["part", "change"])
+
+    return run
+
+
+def _average(changes: pa.Table) -> pa.Table:
+    """The mean change of each weight over the learners that changed it; most have not seen a rare word."""
+    total, n = 0, 0
+    for x in changes.column("change"):
+        x = np.frombuffer(x.as_py(), np.float32)
+        total, n = total + x, n + (x != 0)
+    return pa.table([changes.column("part")[:1], pa.array([(total / np.maximum(n, 1)).astype(np.float32).tobytes()], pa.binary())], ["part", "change"])
+
+
+def _logits(net: TextNetwork) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            chunks = list(_chunks(rows.column(0)))
+            z = np.concatenate([np.zeros(0), *(net.logits(net.pooled(features(t), t.bounds)) for t in chunks)])
+            language = np.concatenate([np.zeros(0, int), *(languages(t) for t in chunks)])
+            yield pa.RecordBatch.from_arrays([pa.array(np.round(z, 2)), pa.array(language), rows.column(1)], ["z", "language", "label"])
+
+    return run
+
+
+def train_side_by_side(rows: DataFrame, learners: int) -> TextNetwork:
+    """Fit the network on five sixths of ``text`` and ``label`` of all ``rows``, and the thresholds on the others, without bringing texts together."""
+    small_batches(rows.sparkSession)
+    kept_out = F.pmod(F.xxhash64("id", F.lit(5)), F.lit(6)) == 5
+    rows = staged(rows.withColumn("kept_out", kept_out).repartition(learners, "id").sortWithinPartitions("id", "text", "label"), "labelled-texts")
+    net, fit = TextNetwork(), rows.where("NOT kept_out").select("text", "label")
+    weights = net.weights()
+    for k in range(PASSES):
+        changes = fit.mapInArrow(_learner(weights, k), "part long, change binary").groupBy("part").applyInArrow(_average, "part long, change binary")
+        for part in changes.collect():
+            weights[part.part * PART : (part.part + 1) * PART] += np.frombuffer(part.change, np.float32)
+    net.set_weights(weights)
+    logits = rows.where("kept_out").select("text", "label").mapInArrow(_logits(net), "z double, language long, label double")
+    counts = logits.groupBy("z", "language").agg(F.sum("label").alias("toxic"), F.count("*").alias("n")).orderBy("z", "language").toPandas()
+    net.set_thresholds(*(counts[c].to_numpy() for c in ("z", "language", "toxic", "n")))
+    return net
+
+
 def _scores(net: TextNetwork, text: str) -> Callable[[pa.RecordBatch], dict[str, pa.Array]]:
     def run(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         found = [net.score(t) for t in _chunks(batch.column(batch.schema.get_field_index(text)))]
@@ -185,10 +267,16 @@ def _scores(net: TextNetwork, text: str) -> Callable[[pa.RecordBatch], dict[str,
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "toxic", doc_id: str = "doc_id") -> DataFrame:
     """All rows of ``docs`` with ``score``, learned from those whose ids have a label (0 or 1) in ``labels``."""
-    chosen = about(labels.where(F.col(label).isin(0, 1) & F.col(doc_id).isNotNull()).select(doc_id, F.col(label).cast("double").alias("__label")), MOST_LABELLED, doc_id)
-    rows = docs.where(F.col(text).isNotNull()).join(F.broadcast(chosen), doc_id).select(doc_id, F.col(text).alias("text"), F.col("__label").alias("label"))
-    found = rows.toPandas().sort_values([doc_id, "text", "label"])
-    net = train(found["text"].tolist(), found["label"].to_numpy())
+    known = labels.where(F.col(label).isin(0, 1) & F.col(doc_id).isNotNull()).select(doc_id, F.col(label).cast("double").alias("__label"))
+    n = known.count()
+    few = n <= FEW_LABELLED
+    rows = docs.where(F.col(text).isNotNull()).join(F.broadcast(known) if few else known, doc_id)
+    rows = rows.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.col("__label").alias("label"))
+    if few:
+        found = rows.toPandas().sort_values(["id", "text", "label"])
+        net = train(found["text"].tolist(), found["label"].to_numpy())
+    else:
+        net = train_side_by_side(rows, min(MOST_LEARNERS, math.ceil(n / FEW_LABELLED)))
     return add_columns(text_column(docs, text), _scores(net, text), "score double")
 
 

@@ -467,6 +467,18 @@ def test_toxicity_on_held_out_texts():
     assert ((scores[:300] >= 0.5) == labels[600:]).mean() > 0.95 and np.isfinite(scores).all()
 
 
+def test_toxicity_is_learned_from_all_labelled_texts(spark, monkeypatch):
+    """Each of 40 made-up insults stands in few texts, so that a part of the labelled texts doesn't show them all."""
+    monkeypatch.setattr(toxicity, "FEW_LABELLED", 500)
+    r = random.Random(8)
+    insults = ["".join(r.choices("bcdfghjk", k=9)) for _ in range(40)]
+    rows = [(i, f"{prose(r, 30)} {insults[i // 3 % 40] if i % 3 == 0 else ''} {prose(r, 20)}", int(i % 3 == 0)) for i in range(2400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scores = {x.doc_id: x.score for x in toxicity.score_toxicity(docs.select("doc_id", "text"), docs.where("doc_id < 2000").select("doc_id", "toxic")).collect()}
+    assert len(scores) == 2400
+    assert np.mean([(scores[i] >= 0.5) == bool(label) for i, _, label in rows[2000:]]) > 0.95
+
+
 def test_empty_tables_and_all_stages(spark, docs, empty, tmp_path):
     for run in (near_copies.near_copy_groups, quality.quality_rules, secret_scan.find_secrets, packing.pack_documents):
         assert run(empty).count() == 0
