@@ -16,11 +16,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadlens.llm.arrow import add_columns, larger_batches, small_batches, text_column
@@ -239,12 +240,33 @@ def _logits(net: TextNetwork) -> Callable:
     return run
 
 
-def train_side_by_side(rows: DataFrame, learners: int) -> TextNetwork:
-    """Fit the network on five sixths of ``text`` and ``label`` of all ``rows``, and the thresholds on the others, without bringing texts together."""
+@contextmanager
+def _skipping_unlabelled(spark: SparkSession, labelled: int) -> Iterator[None]:
+    """Let Spark drop most texts without a label before it shuffles them for a join, by a Bloom filter of about ``labelled`` ids."""
+    bloom = {"enabled": "true", "applicationSideScanSizeThreshold": "0", "creationSideThreshold": "1TB", "expectedNumItems": str(labelled), "numBits": str(10 * labelled)}
+    # Spark builds no filter for a join that it could do by broadcast.
+    wanted = {"spark.sql.autoBroadcastJoinThreshold": "-1"} | {f"spark.sql.optimizer.runtime.bloomFilter.{k}": v for k, v in bloom.items()}
+    before = {k: spark.conf.get(k) for k in wanted}
+    try:
+        for k, value in wanted.items():
+            spark.conf.set(k, value)
+        yield
+    finally:
+        for k, value in before.items():
+            spark.conf.set(k, value)
+
+
+def train_side_by_side(rows: DataFrame, labelled: int) -> TextNetwork:
+    """Fit the network on five sixths of ``text`` and ``label`` of all ``rows``, and the thresholds on the others, without bringing texts together.
+
+    ``rows`` must come in parts that don't depend on their labels, as a join on ids leaves them; about ``labelled`` ids have a label.
+    """
     small_batches(rows.sparkSession)
     kept_out = F.pmod(F.xxhash64("id", F.lit(5)), F.lit(6)) == 5
-    rows = staged(rows.withColumn("kept_out", kept_out).repartition(learners, "id").sortWithinPartitions("id", "text", "label"), "labelled-texts")
-    net, fit = TextNetwork(), rows.where("NOT kept_out").select("text", "label")
+    with _skipping_unlabelled(rows.sparkSession, labelled):
+        rows = staged(rows.withColumn("kept_out", kept_out).sortWithinPartitions("id", "text", "label"), "labelled-texts")
+    learners = min(MOST_LEARNERS, math.ceil(labelled / FEW_LABELLED))
+    net, fit = TextNetwork(), rows.where("NOT kept_out").select("text", "label").coalesce(learners)
     weights = net.weights()
     for k in range(PASSES):
         changes = fit.mapInArrow(_learner(weights, k), "part long, change binary").groupBy("part").applyInArrow(_average, "part long, change binary")
@@ -270,13 +292,14 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", label
     known = labels.where(F.col(label).isin(0, 1) & F.col(doc_id).isNotNull()).select(doc_id, F.col(label).cast("double").alias("__label"))
     n = known.count()
     few = n <= FEW_LABELLED
-    rows = docs.where(F.col(text).isNotNull()).join(F.broadcast(known) if few else known, doc_id)
+    # Many labels are joined by a shuffle at any size, as they may not fit in one place.
+    rows = docs.where(F.col(text).isNotNull()).join(known.hint("broadcast" if few else "merge"), doc_id)
     rows = rows.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.col("__label").alias("label"))
     if few:
         found = rows.toPandas().sort_values(["id", "text", "label"])
         net = train(found["text"].tolist(), found["label"].to_numpy())
     else:
-        net = train_side_by_side(rows, min(MOST_LEARNERS, math.ceil(n / FEW_LABELLED)))
+        net = train_side_by_side(rows, n)
     return add_columns(text_column(docs, text), _scores(net, text), "score double")
 
 

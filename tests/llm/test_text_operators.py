@@ -11,6 +11,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from loadlens.llm import (benchmark_leaks, components, context_mixing, families, near_copies, packing, quality, repeated_passages, resampling, secret_scan, storage, surrogates,
@@ -479,6 +480,27 @@ def test_toxicity_is_learned_from_all_labelled_texts(spark, monkeypatch):
     assert np.mean([(scores[i] >= 0.5) == bool(label) for i, _, label in rows[2000:]]) > 0.95
 
 
+def test_texts_without_a_label_are_not_shuffled_for_training(spark, monkeypatch, tmp_path):
+    """One text in 20 has a label. What is shuffled and sorted for training must leave out nearly all others, and move each text once."""
+    monkeypatch.setattr(toxicity, "FEW_LABELLED", 50)
+    plans, real = [], toxicity.staged
+
+    def watched(df, *args):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return real(df, *args)
+
+    monkeypatch.setattr(toxicity, "staged", watched)
+    r = random.Random(9)
+    spark.createDataFrame([(i, prose(r, 20), i % 40 == 0) for i in range(2000)], "doc_id long, text string, toxic boolean").write.parquet(f"{tmp_path}/texts")
+    docs = spark.read.parquet(f"{tmp_path}/texts")
+    labels = docs.where("doc_id % 20 = 0").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    setting = "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold"
+    before = spark.conf.get(setting)
+    assert toxicity.score_toxicity(docs.select("doc_id", "text"), labels).count() == 2000
+    assert len(plans) == 1 and "might_contain" in plans[0] and "REPARTITION" not in plans[0]
+    assert spark.conf.get(setting) == before
+
+
 def test_empty_tables_and_all_stages(spark, docs, empty, tmp_path):
     for run in (near_copies.near_copy_groups, quality.quality_rules, secret_scan.find_secrets, packing.pack_documents):
         assert run(empty).count() == 0
