@@ -355,10 +355,29 @@ def test_words_counted_per_language_predict_better(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     held_out = F.col("doc_id") % 7 == 2
 
-    def total(**kind):
-        return context_mixing.score_texts(docs, held_out, **kind).where("held_out").agg(F.sum("score")).first()[0]
+    def total(column="score", **kind):
+        return context_mixing.score_texts(docs, held_out, **kind).where("held_out").agg(F.sum(column)).first()[0]
 
-    assert total(kind="lang") > total() + 50
+    # The words before a word tell its language too, so both beat counts of single words by far.
+    with_languages, without = total(kind="lang"), total()
+    assert with_languages > without > total("base_score") + 200
+
+
+def test_words_before_a_word_predict_it(spark):
+    r = random.Random(9)
+    after = {w: r.sample("ka lo mi ter son ba ru vel".split(), 2) for w in "ka lo mi ter son ba ru vel".split()}
+
+    def text(follow):
+        found = ["ka"]
+        while len(found) < 80:
+            found.append(r.choice(after[found[-1]] if follow else list(after)))
+        return " ".join(found)
+
+    rows = [(i, text(i < 70)) for i in range(80)]
+    scored = context_mixing.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") >= 60)
+    followed, shuffled = (scored.where(f"held_out and doc_id {x} 70").agg(F.avg("score")).first()[0] for x in ("<", ">="))
+    # One of two words follows each word: 24 digits for 80 words, but 72 for one of eight.
+    assert followed > -40 and followed > shuffled + 30
 
 
 def test_passages_shared_with_edits(spark, empty):
